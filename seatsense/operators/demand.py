@@ -192,13 +192,14 @@ def demand_by_weekday_and_time(slots: DataFrame) -> DataFrame:
 
 def demand_by_venue(slots: DataFrame) -> DataFrame:
     """Slot count and demand measures per venue."""
-    return (demand_by(slots, ["venue_id"])
+    return (demand_by(slots, ["venue_id"]).orderBy("venue_id")
             .select("venue_id", "slots", "avg_occupancy", "sold_out_rate", "preference_score"))
 
 
 def demand_by_date(slots: DataFrame) -> DataFrame:
     """Daily demand trend: slot count and demand measures per slot date, NULL date included."""
     return (demand_by(slots, ["reservation_date"])
+            .orderBy(F.col("reservation_date").asc_nulls_first())
             .select("reservation_date", "slots", "avg_occupancy", "sold_out_rate", "preference_score"))
 
 

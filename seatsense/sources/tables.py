@@ -84,21 +84,22 @@ def read_jdbc_table(spark: SparkSession, url: str, name: str, *, dbtable: str |
 
     probe = spark.read.jdbc(url, f"(SELECT * FROM {dbtable} WHERE 1 = 0) probe", properties=props)
     conform(probe, schema, name)  # fails here, before any row is read
+    present = {f.name.lower(): f.name for f in probe.schema.fields}
+    id_stored = present.get(id_col.lower(), id_col)
 
-    q = f"{quote}{id_col}{quote}"
+    q = f"{quote}{id_stored}{quote}"
     bounds = spark.read.jdbc(
         url, f"(SELECT MIN({q}) AS lo, MAX({q}) AS hi FROM {dbtable}) bounds",
         properties=props).first()
     lo, hi = bounds[0], bounds[1]
     text_cols = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
     if text_cols:
-        present = {f.name.lower(): f.name for f in probe.schema.fields}
         props["customSchema"] = ", ".join(f"{present[c.lower()]} STRING" for c in text_cols)
     if lo is None:
         df = spark.read.jdbc(url, dbtable, properties=props)
     else:
         parts = num_partitions or spark.sparkContext.defaultParallelism
-        df = spark.read.jdbc(url, dbtable, column=id_col, lowerBound=int(lo),
+        df = spark.read.jdbc(url, dbtable, column=id_stored, lowerBound=int(lo),
                              upperBound=int(hi) + 1, numPartitions=max(1, int(parts)),
                              properties=props)
     return conform(df, schema, name)
