@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatsense.operators import bookings, changes, customers, demand, quality
+from seatsense.operators import bookings, changes, customers, demand, estimates, quality
 from seatsense.plans import snapshots
 from seatsense.plans.report import BOOKING_COLUMNS, SLOT_COLUMNS, USER_COLUMNS, full_report
 from seatsense.session import work_path
@@ -356,3 +356,37 @@ def late_change_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def booking_change_counts_by_op_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Changes and bookings touched per month and operation."""
     return changes.booking_change_counts_by_op(_changes(spark, source_dir))
+
+
+# Estimates -----------------------------------------------------------------------
+
+def approx_distinct_bookers_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct bookers per month."""
+    return estimates.approx_distinct_bookers_by_month(
+        _bookings(spark, source_dir, ["user_id", "reservation_date", "status"]))
+
+
+def approx_party_size_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate party-size median and 90th percentile per month."""
+    return estimates.approx_party_size_quantiles(_bookings(spark, source_dir, BOOKING_COLUMNS))
+
+
+def approx_sellout_minutes_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate sell-out minute quantiles per slot time."""
+    return estimates.approx_sellout_minutes_quantiles(_slots(spark, source_dir, SLOT_COLUMNS))
+
+
+def approx_distinct_users_by_venue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct bookers per venue."""
+    return estimates.approx_distinct_users_by_venue(
+        _bookings(spark, source_dir, ["user_id", "slot_id"]), _slots(spark, source_dir, ["slot_id", "venue_id"]))
+
+
+def sampled_time_slot_preference_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demand by slot time from a 1% sample of slots (seed 42)."""
+    return estimates.sampled_time_slot_preference(_slots(spark, source_dir, SLOT_COLUMNS))
+
+
+def approx_frequent_age_labels_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw age labels held by at least 1% of users."""
+    return estimates.approx_frequent_age_labels(_users(spark, source_dir, ["age_group"]))
