@@ -9,12 +9,13 @@ write under the session's shared work folder (``spark.checkpoint.dir``, see
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatsense.operators import bookings, changes, customers, demand, estimates, quality
-from seatsense.plans import snapshots
+from seatsense.plans import incremental, snapshots
 from seatsense.plans.report import BOOKING_COLUMNS, SLOT_COLUMNS, USER_COLUMNS, full_report
 from seatsense.session import work_path
 from seatsense.sources.sinks import write_table
@@ -390,3 +391,20 @@ def sampled_time_slot_preference_job(spark: SparkSession, source_dir: str) -> Da
 def approx_frequent_age_labels_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw age labels held by at least 1% of users."""
     return estimates.approx_frequent_age_labels(_users(spark, source_dir, ["age_group"]))
+
+
+# Incremental --------------------------------------------------------------------------
+
+def _source_key(source_dir: str) -> str:
+    return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def incremental_monthly_visitors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the monthly visitor totals up to date with every change received so far.
+
+    State is kept per source folder under the work folder; a later call only
+    applies changes that arrived since the last committed run.
+    """
+    root = _out(spark, f"incremental_monthly/{_source_key(source_dir)}")
+    return incremental.run_incremental_monthly(
+        spark, _bookings(spark, source_dir), _changes(spark, source_dir), root)
