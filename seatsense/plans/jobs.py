@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatsense.operators import bookings, changes, customers, demand, estimates, quality
+from seatsense.operators import bookings, changes, customers, demand, estimates, models, quality
 from seatsense.plans import incremental, snapshots
 from seatsense.plans.report import BOOKING_COLUMNS, SLOT_COLUMNS, USER_COLUMNS, full_report
 from seatsense.session import work_path
@@ -408,3 +408,33 @@ def incremental_monthly_visitors_job(spark: SparkSession, source_dir: str) -> Da
     root = _out(spark, f"incremental_monthly/{_source_key(source_dir)}")
     return incremental.run_incremental_monthly(
         spark, _bookings(spark, source_dir), _changes(spark, source_dir), root)
+
+
+# Models -----------------------------------------------------------------------------------
+
+def sellout_probability_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sell-out probability of every slot from a model trained on 80% of slots."""
+    scores, _ = models.sellout_probability_model(_slots(spark, source_dir))
+    return scores
+
+
+def no_show_risk_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """No-show or cancellation risk of every booking."""
+    scores, _ = models.no_show_risk_model(_bookings(spark, source_dir))
+    return scores
+
+
+def visitor_demand_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily visitors forecast for the 28 days after the booking history."""
+    forecast, _ = models.visitor_demand_forecast(_bookings(spark, source_dir))
+    return forecast
+
+
+def customer_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segment of every user by booking behaviour."""
+    return models.customer_segments(_users(spark, source_dir, ["user_id"]), _bookings(spark, source_dir))
+
+
+def venue_similarity_ranking_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Venues grouped by demand profile and ranked within their group."""
+    return models.venue_similarity_ranking(_slots(spark, source_dir))
