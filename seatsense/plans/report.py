@@ -2,7 +2,7 @@
 
 Each table is reduced once to a small frame of additive partial measures:
 
-* slots by (slot time, weekday)           -> time-of-day and weekday sections;
+* slots by (slot time, weekday)              -> time-of-day and weekday sections;
 * successful bookings by (month, party size) -> monthly visitors, party-size
   distribution, mean party size and the party part of the summary;
 * users by (upper-cased age label, upper-cased gender label) -> age and gender
@@ -12,6 +12,11 @@ Every section is a re-aggregation of those partial rows, so sections drawn
 from the same table agree with each other and the large tables are shuffled
 once each, whatever the number of sections. Sections are nested into ordered
 arrays only after aggregation, where they hold a few dozen rows.
+
+All builders take ``by``: extra grouping columns carried by the partial rows.
+With ``by=[]`` they build the one report; with ``by=["run_date"]`` they build
+one report per date from partial rows tagged with that date (see
+:func:`seatsense.plans.snapshots.snapshot_history_backfill`).
 """
 
 from __future__ import annotations
@@ -22,7 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatsense.functions.calendar import month_label, weekday_index
-from seatsense.functions.labels import label_key, normalize_age_label, normalize_gender_label
+from seatsense.functions.labels import (FEMALE_LABEL, MALE_LABEL, label_key, normalize_age_label,
+                                        normalize_gender_label, strip_unicode)
 from seatsense.functions.rounding import exact_ratio_rounded, percent_of
 from seatsense.operators import customers
 from seatsense.operators.bookings import filter_successful_bookings
@@ -35,83 +41,152 @@ SLOT_COLUMNS = ["reservation_date", "reservation_time", "max_capacity", "remaini
 BOOKING_COLUMNS = ["reservation_date", "party_size", "status"]
 USER_COLUMNS = ["age_group", "gender"]
 
+SLOT_KEYS = ["reservation_time", "dow"]
+BOOKING_KEYS = ["month", "party_size"]
+USER_KEYS = ["age_key", "gender_key"]
+
+TIME_ROW = "struct<hour:string,avg_occupancy:double,sold_out_rate:double,preference_score:double>"
+DAY_ROW = "struct<weekday:string,avg_occupancy:double,sold_out_rate:double,preference_score:double>"
+MONTH_ROW = "struct<month:string,total_visitors:bigint>"
+AGE_ROW = "struct<age_group:string,ratio:double>"
+GENDER_ROW = "struct<gender:string,ratio:double>"
+PARTY_ROW = "struct<party_size:int,count:bigint,ratio:double>"
 
-def _nest(rows: DataFrame, sort_keys: list[Column], fields: list[Column], name: str) -> DataFrame:
-    """All rows of a small aggregated frame as one ordered array; empty when there are none."""
-    packed = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(sort_keys)],
-                      F.struct(*fields).alias("row"))
-    return rows.agg(F.transform(F.sort_array(F.collect_list(packed)), lambda x: x["row"]).alias(name))
 
+# Partial aggregates -------------------------------------------------------------------------
 
-def demand_sections(slots: DataFrame) -> DataFrame:
-    """One row: ``time_slot`` and ``day_slot`` arrays."""
+def slot_partials(slots: DataFrame, by: list[str] = ()) -> DataFrame:
+    """Additive demand measures per (``by``, slot time, weekday)."""
     keyed = slots.withColumn("dow", weekday_index(F.col("reservation_date")))
-    base = demand_partials(keyed, ["reservation_time", "dow"])
-    times = time_slot_rows(rollup_demand(base, ["reservation_time"]))
-    days = weekday_rows(rollup_demand(base, ["dow"]))
-    measures = [F.col("avg_occupancy"), F.col("sold_out_rate"), F.col("preference_score")]
-    t = _nest(times, [F.col("reservation_time")], [F.col("hour"), *measures], "time_slot")
-    d = _nest(days, [F.col("dow")], [F.col("weekday"), *measures], "day_slot")
-    return t.crossJoin(d)
+    return demand_partials(keyed, [*by, *SLOT_KEYS])
 
 
-def booking_partials(reservations: DataFrame) -> DataFrame:
-    """Successful bookings per (month, party size): bookings and visitors."""
-    ok = filter_successful_bookings(reservations)
-    return (ok.groupBy(month_label(F.col("reservation_date")).alias("month"), "party_size")
+def booking_partials(reservations: DataFrame, by: list[str] = ()) -> DataFrame:
+    """Successful bookings per (``by``, month, party size): bookings and visitors."""
+    ok = filter_successful_bookings(reservations).withColumn("month", month_label(F.col("reservation_date")))
+    return (ok.groupBy(*by, *BOOKING_KEYS)
             .agg(F.count(F.lit(1)).alias("bookings"),
                  F.sum(F.col("party_size").cast("long")).alias("visitors")))
 
 
-def user_partials(users: DataFrame) -> DataFrame:
-    """Users per (age label key, gender label key), with the smallest raw spellings."""
-    return (users.groupBy(label_key(F.col("age_group")).alias("age_key"),
-                          label_key(F.col("gender")).alias("gender_key"))
+def user_partials(users: DataFrame, by: list[str] = ()) -> DataFrame:
+    """Users per (``by``, age label key, gender label key), with the smallest raw spellings."""
+    keyed = (users.withColumn("age_key", label_key(F.col("age_group")))
+             .withColumn("gender_key", label_key(F.col("gender"))))
+    return (keyed.groupBy(*by, *USER_KEYS)
             .agg(F.min("age_group").alias("age_spelling"), F.min("gender").alias("gender_spelling"),
                  F.count(F.lit(1)).alias("users")))
 
 
-def _merged_shares(partials: DataFrame, key: str, spelling: str, standardise, name: str) -> DataFrame:
-    raw = (partials.groupBy(key).agg(F.min(spelling).alias("spelling"), F.sum("users").alias("users")))
-    total = raw.agg(F.sum("users").alias("_total"))
+# Sections from partials -----------------------------------------------------------------------
+
+def _nest(rows: DataFrame, by: list[str], sort_keys: list[Column], fields: list[Column], name: str) -> DataFrame:
+    """Rows of a small aggregated frame as one ordered array per ``by`` group."""
+    packed = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(sort_keys)], F.struct(*fields).alias("row"))
+    return (rows.groupBy(*by)
+            .agg(F.transform(F.sort_array(F.collect_list(packed)), lambda x: x["row"]).alias(name)))
+
+
+def _attach(groups: DataFrame, part: DataFrame, by: list[str]) -> DataFrame:
+    """Add a per-group frame's columns to ``groups`` (one row per group)."""
+    if not by:
+        return groups.crossJoin(part)
+    return groups.join(part, list(by), "left")
+
+
+def _total_per_group(rows: DataFrame, by: list[str], col: str, name: str) -> DataFrame:
+    total = rows.groupBy(*by).agg(F.sum(col).alias(name))
+    return rows.crossJoin(F.broadcast(total)) if not by else rows.join(total, list(by))
+
+
+def demand_sections(sp: DataFrame, by: list[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """``time_slot`` and ``day_slot`` arrays per group, from slot partials."""
+    times = time_slot_rows(rollup_demand(sp, [*by, "reservation_time"]), list(by))
+    days = weekday_rows(rollup_demand(sp, [*by, "dow"]), list(by))
+    measures = [F.col("avg_occupancy"), F.col("sold_out_rate"), F.col("preference_score")]
+    t = _nest(times, by, [F.col("reservation_time")], [F.col("hour"), *measures], "time_slot")
+    d = _nest(days, by, [F.col("dow")], [F.col("weekday"), *measures], "day_slot")
+    return t, d
+
+
+def monthly_section(bp: DataFrame, by: list[str] = ()) -> DataFrame:
+    """``monthly`` array of (month, total_visitors) per group, NULL month first."""
+    months = bp.groupBy(*by, "month").agg(
+        F.coalesce(F.sum("visitors"), F.lit(0)).cast("bigint").alias("total_visitors"))
+    return _nest(months, by, [F.col("month")], [F.col("month"), F.col("total_visitors")], "monthly")
+
+
+def _merged_shares(up: DataFrame, by: list[str], key: str, spelling: str, standardise, name: str) -> DataFrame:
+    raw = up.groupBy(*by, key).agg(F.min(spelling).alias("spelling"), F.sum("users").alias("users"))
+    with_total = _total_per_group(raw, by, "users", "_total")
     n = F.col("users").cast("decimal(38,0)")
     d = F.col("_total").cast("decimal(38,0)")
     tenths = F.when(F.col("_total") > 0, F.call_function("div", n * 2000 + d, d * 2).cast("long"))
-    return (raw.crossJoin(F.broadcast(total))
-            .groupBy(standardise(F.col("spelling")).alias(name))
+    return (with_total.groupBy(*by, standardise(F.col("spelling")).alias(name))
             .agg((F.sum(tenths) / F.lit(10.0)).alias("ratio")))
 
 
-def customer_sections(users: DataFrame, booking_rows: DataFrame) -> DataFrame:
-    """One row: the customer report struct's fields."""
-    up = user_partials(users)
-    age_rows = _merged_shares(up, "age_key", "age_spelling", normalize_age_label, "age_group")
-    gender_rows = _merged_shares(up, "gender_key", "gender_spelling", normalize_gender_label, "gender")
-    counts = booking_rows.groupBy("party_size").agg(F.sum("bookings").alias("count"))
-    total = counts.agg(F.sum("count").alias("_total"))
-    party_keyed = counts.crossJoin(F.broadcast(total)).select(
-        (-F.col("count")).alias("_neg"),
+def customer_parts(up: DataFrame, bp: DataFrame, by: list[str] = ()) -> list[DataFrame]:
+    """Per-group frames of the customer report's pieces (arrays, mean, summary inputs)."""
+    age_rows = _merged_shares(up, by, "age_key", "age_spelling", normalize_age_label, "age_group")
+    gender_rows = _merged_shares(up, by, "gender_key", "gender_spelling", normalize_gender_label, "gender")
+    counts = bp.groupBy(*by, "party_size").agg(F.sum("bookings").alias("count"))
+    party_keyed = _total_per_group(counts, by, "count", "_total").select(
+        *by, (-F.col("count")).alias("_neg"),
         F.coalesce(F.col("party_size"), F.lit(0)).cast("int").alias("party_size"),
         F.col("party_size").isNull().alias("_null"),
         F.col("count").cast("bigint").alias("count"),
         percent_of(F.col("count"), F.col("_total")).alias("ratio"))
-    age = _nest(age_rows, [F.col("age_group")], [F.col("age_group"), F.col("ratio")], "age_group")
-    gender = _nest(gender_rows, [F.col("gender")], [F.col("gender"), F.col("ratio")], "gender")
-    party = _nest(party_keyed, [F.col("_neg"), F.col("party_size"), F.col("_null")],
+    age = _nest(age_rows, by, [F.col("age_group")], [F.col("age_group"), F.col("ratio")], "age_group")
+    gender = _nest(gender_rows, by, [F.col("gender")], [F.col("gender"), F.col("ratio")], "gender")
+    party = _nest(party_keyed, by, [F.col("_neg"), F.col("party_size"), F.col("_null")],
                   [F.col("party_size"), F.col("count"), F.col("ratio")], "party_size_distribution")
-    avg = booking_rows.agg(
-        F.coalesce(exact_ratio_rounded(F.sum("visitors"),
-                                       F.sum(F.when(F.col("party_size").isNotNull(), F.col("bookings")))),
-                   F.lit(0.0)).alias("avg_party_size"))
-    insight = customers._insight_row(age_rows, gender_rows, counts)
-    return age.crossJoin(gender).crossJoin(party).crossJoin(avg).crossJoin(insight)
-
-
-def monthly_section(booking_rows: DataFrame) -> DataFrame:
-    """One row: the ``monthly`` array of (month, total_visitors), NULL month first."""
-    months = booking_rows.groupBy("month").agg(
-        F.coalesce(F.sum("visitors"), F.lit(0)).cast("bigint").alias("total_visitors"))
-    return _nest(months, [F.col("month")], [F.col("month"), F.col("total_visitors")], "monthly")
+    avg = bp.groupBy(*by).agg(
+        exact_ratio_rounded(F.sum("visitors"),
+                            F.sum(F.when(F.col("party_size").isNotNull(), F.col("bookings")))).alias("_avg"))
+    top = age_rows.groupBy(*by).agg(F.min(F.struct((-F.col("ratio")).alias("neg"),
+                                                   F.col("age_group").alias("label"))).alias("_top"))
+
+    def share(label: str) -> Column:
+        return F.max(F.when(F.col("gender") == label, F.col("ratio")))
+    pivot = gender_rows.groupBy(*by).agg(share(FEMALE_LABEL).alias("_female"), share(MALE_LABEL).alias("_male"))
+    best = counts.groupBy(*by).agg(F.min(F.struct(
+        (-F.col("count")).alias("neg_count"),
+        F.coalesce(F.col("party_size"), F.lit(0)).alias("size"),
+        F.col("party_size").isNull().alias("was_null"))).alias("_best"))
+    return [age, gender, party, avg, top, pivot, best]
+
+
+def _empty(type_ddl: str) -> Column:
+    return F.array().cast(f"array<{type_ddl}>")
+
+
+def report_from_partials(groups: DataFrame, sp: DataFrame, bp: DataFrame, up: DataFrame,
+                         generated_at: Column, by: list[str] = ()) -> DataFrame:
+    """The report row of every group in ``groups`` (one row per ``by`` value)."""
+    t, d = demand_sections(sp, by)
+    parts = [t, d, monthly_section(bp, by), *customer_parts(up, bp, by)]
+    out = groups
+    for part in parts:
+        out = _attach(out, part, by)
+    female = F.coalesce(F.col("_female"), F.lit(0.0))
+    male = F.coalesce(F.col("_male"), F.lit(0.0))
+    top_age = F.coalesce(strip_unicode(F.col("_top.label")), F.lit(customers.NO_AGE_LABEL))
+    party_text = F.when(F.col("_best").isNull(), F.lit(customers.NO_PARTY_TEXT)).otherwise(
+        F.format_string(customers.PARTY_TEXT, F.col("_best.size")))
+    insight = F.concat(top_age, F.lit(customers.INSIGHT_LEAD), customers.gender_balance(female, male),
+                       F.lit(" "), party_text)
+    report = F.struct(
+        F.coalesce(F.col("age_group"), _empty(AGE_ROW)).alias("age_group"),
+        F.coalesce(F.col("gender"), _empty(GENDER_ROW)).alias("gender"),
+        F.coalesce(F.col("party_size_distribution"), _empty(PARTY_ROW)).alias("party_size_distribution"),
+        F.coalesce(F.col("_avg"), F.lit(0.0)).alias("avg_party_size"),
+        insight.alias("insight"))
+    return out.select(*by, generated_at.alias("generated_at"),
+                      F.coalesce(F.col("time_slot"), _empty(TIME_ROW)).alias("time_slot"),
+                      F.coalesce(F.col("day_slot"), _empty(DAY_ROW)).alias("day_slot"),
+                      F.coalesce(F.col("monthly"), _empty(MONTH_ROW)).alias("monthly"),
+                      report.alias("report"))
 
 
 def full_report(slots: DataFrame, reservations: DataFrame, users: DataFrame,
@@ -123,19 +198,21 @@ def full_report(slots: DataFrame, reservations: DataFrame, users: DataFrame,
     ``age_group``, ``gender``, ``party_size_distribution``,
     ``avg_party_size`` and ``insight``). Empty sections are empty arrays.
     """
-    booking_rows = booking_partials(reservations)
-    demand = demand_sections(slots)
-    monthly = monthly_section(booking_rows)
-    cust = customer_sections(users, booking_rows)
+    spark = slots.sparkSession
+    one_row = spark.range(1).select()
     stamp = F.date_format(F.lit(as_of).cast("timestamp_ntz"), GENERATED_AT_FORMAT)
-    return (demand.crossJoin(monthly).crossJoin(cust)
-            .select(stamp.alias("generated_at"), "time_slot", "day_slot", "monthly",
-                    F.struct("age_group", "gender", "party_size_distribution", "avg_party_size",
-                             "insight").alias("report")))
+    return report_from_partials(one_row, slot_partials(slots), booking_partials(reservations),
+                                user_partials(users), stamp)
 
 
 def report_document(report: DataFrame, run_date: dt.date | None = None) -> DataFrame:
     """``(run_date, document)``: the report row as JSON text with NULL fields kept as null."""
-    doc = F.to_json(F.struct(*[F.col(c) for c in report.columns]), {"ignoreNullFields": "false"})
-    date_col = F.lit(run_date) if run_date is not None else F.to_date(F.col("generated_at"))
+    fields = ["generated_at", "time_slot", "day_slot", "monthly", "report"]
+    doc = F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"})
+    if run_date is not None:
+        date_col = F.lit(run_date)
+    elif "run_date" in report.columns:
+        date_col = F.col("run_date")
+    else:
+        date_col = F.to_date(F.col("generated_at"))
     return report.select(date_col.cast("date").alias("run_date"), doc.alias("document"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seatsense.plans.report import (BOOKING_COLUMNS, SLOT_COLUMNS, USER_COLUMNS, full_report,
-                                    report_document)
+from seatsense.plans.report import (BOOKING_COLUMNS, BOOKING_KEYS, GENERATED_AT_FORMAT, SLOT_COLUMNS,
+                                    SLOT_KEYS, USER_COLUMNS, USER_KEYS, booking_partials, full_report,
+                                    report_document, report_from_partials, slot_partials, user_partials)
 from seatsense.sources.sinks import read_dated_snapshot, write_dated_snapshot, write_json_file
 from seatsense.sources.tables import read_table
 
@@ -58,39 +59,69 @@ def local_report_file(spark: SparkSession, source_dir: str, as_of: dt.datetime,
     return written.select(F.lit(path).alias("path"), "insight")
 
 
-def as_of_snapshot_inputs(slots: DataFrame, reservations: DataFrame, users: DataFrame,
-                          as_of: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The tables as they stood at ``as_of``: rows created at or before it.
+def inclusion_date(created_at: Column, start: dt.date, end: dt.date, at: dt.time) -> Column:
+    """First snapshot date in [start, end] whose as-of moment (date + ``at``) is at or after ``created_at``.
 
-    Slots and bookings without a creation time are kept (their age is unknown).
+    Rows created before the first snapshot (or with no creation time) belong
+    to every snapshot; rows created after the last one to none (NULL).
     """
-    cut = F.lit(as_of).cast("timestamp_ntz")
-    s = slots.where(F.col("created_at").isNull() | (F.col("created_at") <= cut))
-    r = reservations.where(F.col("created_at").isNull() | (F.col("created_at") <= cut))
-    u = users.where(F.col("created_at").isNull() | (F.col("created_at") <= cut))
-    return s, r, u
+    offset = at.hour * 3600 + at.minute * 60 + at.second
+    shifted = created_at - F.expr(f"INTERVAL {offset} SECONDS")
+    d0 = F.to_date(shifted)
+    first = F.when(shifted == d0.cast("timestamp_ntz"), d0).otherwise(F.date_add(d0, 1))
+    first = F.greatest(F.coalesce(first, F.lit(start)), F.lit(start))
+    return F.when(first <= F.lit(end), first)
+
+
+def cumulative_by_date(partials: DataFrame, keys: list[str], sums: list[str], mins: list[str],
+                       end: dt.date) -> DataFrame:
+    """Turn partial rows tagged ``first_date`` into running totals per ``run_date``.
+
+    Per key, a window over its (few) first-date rows gives running sums (and
+    running minima); each running row then stands for every date up to the
+    key's next first-date, so the output has one row per (date, key present by
+    then) - the size of the reports themselves, with no pairing of dates and rows.
+    """
+    w = Window.partitionBy(*keys).orderBy("first_date")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    cols = [F.sum(c).over(running).alias(c) for c in sums] + [F.min(c).over(running).alias(c) for c in mins]
+    nxt = F.lead("first_date").over(w)
+    upto = F.coalesce(F.date_sub(nxt, 1), F.lit(end))
+    return (partials.select(*keys, "first_date", *cols, upto.alias("_upto"))
+            .select(*keys, *sums, *mins,
+                    F.explode(F.sequence(F.col("first_date"), F.col("_upto"))).alias("run_date")))
 
 
 def snapshot_history_backfill(spark: SparkSession, source_dir: str, start: dt.date, end: dt.date,
                               folder: str, at: dt.time = dt.time(0, 0)) -> DataFrame:
     """Rebuild the snapshots for each date from ``start`` to ``end``, as of ``at`` on that date.
 
-    Each date sees only rows created by then. The dates are written one plan
-    per date (the report is a handful of small aggregates per date); every
-    date replaces only its own snapshot. Returns all rebuilt
-    ``(run_date, document)`` rows.
+    A snapshot of date D sees the rows created by D + ``at``. All dates are
+    built in one pass: each table is reduced once to partial measures per
+    (first date that includes the row, report key), turned into running totals
+    per date, and the report is assembled per date from those. Every date
+    replaces only its own snapshot. Returns the rebuilt ``(run_date, document)`` rows.
     """
     slots = read_table(spark, source_dir, "reservation_slots", SLOT_COLUMNS)
-    bookings = read_table(spark, source_dir, "reservations", BOOKING_COLUMNS + ["created_at"])
+    books = read_table(spark, source_dir, "reservations", BOOKING_COLUMNS + ["created_at"])
     users = read_table(spark, source_dir, "users", USER_COLUMNS + ["created_at"])
-    docs = None
-    day = start
-    while day <= end:
-        as_of = dt.datetime.combine(day, at)
-        s, r, u = as_of_snapshot_inputs(slots, bookings, users, as_of)
-        doc = report_document(full_report(s, r, u, as_of), day)
-        docs = doc if docs is None else docs.unionByName(doc)
-        day += dt.timedelta(days=1)
-    write_dated_snapshot(docs, folder)
+
+    def tagged(df: DataFrame) -> DataFrame:
+        return (df.withColumn("first_date", inclusion_date(F.col("created_at"), start, end, at))
+                .where(F.col("first_date").isNotNull()))
+
+    sp = cumulative_by_date(slot_partials(tagged(slots), ["first_date"]), SLOT_KEYS,
+                            ["slots", "occ_sum", "occ_n", "sold_out_n", "speed_units"], [], end)
+    bp = cumulative_by_date(booking_partials(tagged(books), ["first_date"]), BOOKING_KEYS,
+                            ["bookings", "visitors"], [], end)
+    up = cumulative_by_date(user_partials(tagged(users), ["first_date"]), USER_KEYS,
+                            ["users"], ["age_spelling", "gender_spelling"], end)
+    dates = spark.range((end - start).days + 1).select(
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("run_date"))
+    stamp = F.date_format(F.col("run_date").cast("timestamp_ntz")
+                          + F.expr(f"INTERVAL {at.hour * 3600 + at.minute * 60 + at.second} SECONDS"),
+                          GENERATED_AT_FORMAT)
+    reports = report_from_partials(dates, sp, bp, up, stamp, ["run_date"])
+    write_dated_snapshot(report_document(reports), folder)
     return (read_dated_snapshot(spark, folder)
             .where(F.col("run_date").between(F.lit(start), F.lit(end))).orderBy("run_date"))

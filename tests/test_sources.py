@@ -120,3 +120,22 @@ def test_local_report_file_replaces_file(spark, data_root, scratch):
     doc = json.loads(text)
     assert row["path"] == path and row["insight"] == doc["report"]["insight"]
     assert "고객의 방문이 가장 많고" in text  # non-ASCII text is not escaped
+
+
+def test_backfill_equals_report_on_rows_created_by_each_date(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    start, end, at = dt.date(2024, 3, 1), dt.date(2024, 3, 4), dt.time(9, 30)
+    got = {r["run_date"]: json.loads(r["document"]) for r in
+           snapshots.snapshot_history_backfill(spark, src, start, end, scratch, at).collect()}
+    assert sorted(got) == [start + dt.timedelta(days=i) for i in range(4)]
+    slots = read_table(spark, src, "reservation_slots")
+    books = read_table(spark, src, "reservations")
+    users = read_table(spark, src, "users")
+    for day, doc in got.items():
+        as_of = dt.datetime.combine(day, at)
+        cut = F.lit(as_of).cast("timestamp_ntz")
+
+        def by(df):
+            return df.where(F.col("created_at").isNull() | (F.col("created_at") <= cut))
+        row = full_report(by(slots), by(books), by(users), as_of).first().asDict(recursive=True)
+        assert doc == json.loads(json.dumps(row, ensure_ascii=False))
