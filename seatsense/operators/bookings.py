@@ -5,8 +5,8 @@ A booking is successful when its status, upper-cased but not trimmed, is
 the figures describe the export as delivered.
 
 Shares of a total are computed against a one-row aggregate joined back to
-the grouped rows; the grouped rows come from the same partial aggregation, so
-the optimizer reuses one shuffle for both and no window collects raw rows.
+the grouped rows. The grouped rows are materialized first (they are small),
+so the table is scanned once and no window collects rows into one task.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from seatsense.functions.calendar import month_label
 from seatsense.functions.labels import label_key, status_is
 from seatsense.functions.rounding import exact_ratio_rounded, percent_of
+from seatsense.session import materialize
 
 SUCCESS = "SUCCESS"
 
@@ -41,7 +42,12 @@ def dedupe_bookings(reservations: DataFrame) -> DataFrame:
 
 
 def attach_total(grouped: DataFrame, count_col: str, total_name: str = "_total") -> DataFrame:
-    """Add the sum of ``count_col`` over all rows of an aggregated frame as a column."""
+    """Add the sum of ``count_col`` over all rows of an aggregated frame as a column.
+
+    The aggregated rows are materialized first, so the input behind them is
+    scanned once; the one-row total is then broadcast to them.
+    """
+    grouped = materialize(grouped)
     total = grouped.agg(F.sum(count_col).alias(total_name))
     return grouped.crossJoin(F.broadcast(total))
 

@@ -21,6 +21,7 @@ from seatsense.functions.labels import (FEMALE_LABEL, MALE_LABEL, clean_double,
                                         strip_unicode)
 from seatsense.functions.rounding import percent_of
 from seatsense.operators import bookings
+from seatsense.session import materialize
 
 # Summary sentence pieces, as the report prints them:
 # "고객" (customer) stands in for the age label when there are no users;
@@ -50,8 +51,8 @@ def raw_label_shares(users: DataFrame, column: str) -> DataFrame:
     Returns ``spelling`` (smallest raw spelling of the group), ``users`` and
     ``tenths`` (rounded share of all users in tenths of a percent).
     """
-    grouped = (users.groupBy(label_key(F.col(column)).alias("_key"))
-               .agg(F.min(column).alias("spelling"), F.count(F.lit(1)).alias("users")))
+    grouped = materialize(users.groupBy(label_key(F.col(column)).alias("_key"))
+                          .agg(F.min(column).alias("spelling"), F.count(F.lit(1)).alias("users")))
     total = grouped.agg(F.sum("users").alias("_total"))
     return (grouped.crossJoin(F.broadcast(total))
             .select("spelling", "users", _tenths_of_percent(F.col("users"), F.col("_total")).alias("tenths")))
@@ -109,61 +110,6 @@ def gender_balance(female: Column, male: Column) -> Column:
             .otherwise(F.lit(MALE_TEXT)))
 
 
-def _insight_row(age_rows: DataFrame, gender_rows: DataFrame, party_counts: DataFrame) -> DataFrame:
-    top = top_age_group_of(age_rows)
-    pivot = gender_share_pivot_of(gender_rows)
-    best = party_counts.agg(F.min(F.struct(
-        (-F.col("count")).alias("neg_count"),
-        F.coalesce(F.col("party_size"), F.lit(0)).alias("size"),
-        F.col("party_size").isNull().alias("was_null"))).alias("best"))
-    party_text = F.when(F.col("best").isNull(), F.lit(NO_PARTY_TEXT)).otherwise(
-        F.format_string(PARTY_TEXT, F.col("best.size")))
-    # Three one-row frames side by side.
-    return (top.crossJoin(pivot).crossJoin(best)
-            .select(F.concat(F.col("top_age"), F.lit(INSIGHT_LEAD),
-                             gender_balance(F.col("female_ratio"), F.col("male_ratio")),
-                             F.lit(" "), party_text).alias("insight")))
-
-
-def customer_insight(users: DataFrame, reservations: DataFrame) -> DataFrame:
-    """One-sentence summary: leading age label, gender balance, most common party size."""
-    counts = bookings.party_size_counts(bookings.filter_successful_bookings(reservations))
-    return _insight_row(age_distribution(users), gender_distribution(users), counts)
-
-
-def _nest(rows: DataFrame, sort_keys: list[Column], fields: list[str], name: str) -> DataFrame:
-    """All rows of a small aggregated frame as one ordered array (empty when there are none)."""
-    packed = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(sort_keys)],
-                      F.struct(*fields).alias("row"))
-    return rows.agg(F.transform(F.sort_array(F.collect_list(packed)), lambda x: x["row"]).alias(name))
-
-
-def customer_report_from(users: DataFrame, successful: DataFrame) -> DataFrame:
-    """The customer section as one row, from users and successful bookings."""
-    age_rows = merged_label_shares(users, "age_group", normalize_age_label, "age_group")
-    gender_rows = merged_label_shares(users, "gender", normalize_gender_label, "gender")
-    counts = bookings.party_size_counts(successful)
-    age = _nest(age_rows, [F.col("age_group")], ["age_group", "ratio"], "age_group")
-    gender = _nest(gender_rows, [F.col("gender")], ["gender", "ratio"], "gender")
-    party_keyed = (bookings.attach_total(counts, "count")
-                   .select((-F.col("count")).alias("_neg"),
-                           F.coalesce(F.col("party_size"), F.lit(0)).cast("int").alias("party_size"),
-                           F.col("party_size").isNull().alias("_null"),
-                           F.col("count").cast("bigint").alias("count"),
-                           percent_of(F.col("count"), F.col("_total")).alias("ratio")))
-    party = _nest(party_keyed, [F.col("_neg"), F.col("party_size"), F.col("_null")],
-                  ["party_size", "count", "ratio"], "party_size_distribution")
-    avg = bookings.avg_party_size_of(successful)
-    insight = _insight_row(age_rows, gender_rows, counts)
-    return (age.crossJoin(gender).crossJoin(party).crossJoin(avg).crossJoin(insight)
-            .select("age_group", "gender", "party_size_distribution", "avg_party_size", "insight"))
-
-
-def customer_report(users: DataFrame, reservations: DataFrame) -> DataFrame:
-    """Age and gender shares, party sizes, mean party size and summary in one row."""
-    return customer_report_from(users, bookings.filter_successful_bookings(reservations))
-
-
 def normalize_age_labels(users: DataFrame) -> DataFrame:
     """Every user's standard age label."""
     return users.select("user_id", normalize_age_label(F.col("age_group")).alias("age_label"))

@@ -26,6 +26,7 @@ from seatsense.functions.calendar import (hour_label, weekday_index, weekday_lab
 from seatsense.functions.labels import status_is
 from seatsense.functions.rounding import (exact_ratio_rounded, percent_of, round_binary,
                                           round_decimal_mean)
+from seatsense.session import materialize
 
 SOLD_OUT = "SOLD_OUT"
 # A slot that sells out within this many minutes of opening scores 100 speed; slower ones less.
@@ -231,12 +232,13 @@ def _ordered_array(rows: DataFrame, group: str, sort_keys: list[str], fields: li
 def report_by_venue(slots: DataFrame) -> DataFrame:
     """The time-of-day and weekday sections of the report, per venue.
 
-    The slot table is reduced once to partial rows per (venue, time, weekday);
-    both sections are re-aggregations of those rows, so the large table is
-    shuffled once and the per-venue arrays are built from small aggregates.
+    The slot table is reduced once to partial rows per (venue, time, weekday),
+    materialized in the checkpoint folder; both sections are re-aggregations of
+    those rows, so the large table is scanned and shuffled once and the
+    per-venue arrays are built from small aggregates.
     """
     keyed = slots.withColumn("dow", weekday_index(F.col("reservation_date")))
-    base = demand_partials(keyed, ["venue_id", "reservation_time", "dow"])
+    base = materialize(demand_partials(keyed, ["venue_id", "reservation_time", "dow"]))
     times = time_slot_rows(rollup_demand(base, ["venue_id", "reservation_time"]), ["venue_id"])
     days = weekday_rows(rollup_demand(base, ["venue_id", "dow"]), ["venue_id"])
     t = _ordered_array(times, "venue_id", ["reservation_time"],

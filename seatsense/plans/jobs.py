@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatsense.operators import bookings, changes, customers, demand, estimates, models, quality
-from seatsense.plans import incremental, snapshots
+from seatsense.plans import incremental, report, snapshots
 from seatsense.plans.report import BOOKING_COLUMNS, SLOT_COLUMNS, USER_COLUMNS, full_report
 from seatsense.session import work_path
 from seatsense.sources.sinks import write_table
@@ -226,14 +226,14 @@ def top_age_group_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_insight_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The summary sentence."""
-    return customers.customer_insight(_users(spark, source_dir, USER_COLUMNS),
-                                      _bookings(spark, source_dir, BOOKING_COLUMNS))
+    return report.customer_insight(_users(spark, source_dir, USER_COLUMNS),
+                                   _bookings(spark, source_dir, BOOKING_COLUMNS))
 
 
 def customer_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer section as one row."""
-    return customers.customer_report(_users(spark, source_dir, USER_COLUMNS),
-                                     _bookings(spark, source_dir, BOOKING_COLUMNS))
+    return report.customer_report(_users(spark, source_dir, USER_COLUMNS),
+                                  _bookings(spark, source_dir, BOOKING_COLUMNS))
 
 
 def normalize_age_labels_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ from seatsense.functions.rounding import exact_ratio_rounded, percent_of
 from seatsense.operators import customers
 from seatsense.operators.bookings import filter_successful_bookings
 from seatsense.operators.demand import demand_partials, rollup_demand, time_slot_rows, weekday_rows
+from seatsense.session import materialize
 
 GENERATED_AT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -161,6 +162,22 @@ def _empty(type_ddl: str) -> Column:
     return F.array().cast(f"array<{type_ddl}>")
 
 
+def _customer_fields() -> list[Column]:
+    """The customer report's fields, from the per-group pieces attached by :func:`customer_parts`."""
+    female = F.coalesce(F.col("_female"), F.lit(0.0))
+    male = F.coalesce(F.col("_male"), F.lit(0.0))
+    top_age = F.coalesce(strip_unicode(F.col("_top.label")), F.lit(customers.NO_AGE_LABEL))
+    party_text = F.when(F.col("_best").isNull(), F.lit(customers.NO_PARTY_TEXT)).otherwise(
+        F.format_string(customers.PARTY_TEXT, F.col("_best.size")))
+    insight = F.concat(top_age, F.lit(customers.INSIGHT_LEAD), customers.gender_balance(female, male),
+                       F.lit(" "), party_text)
+    return [F.coalesce(F.col("age_group"), _empty(AGE_ROW)).alias("age_group"),
+            F.coalesce(F.col("gender"), _empty(GENDER_ROW)).alias("gender"),
+            F.coalesce(F.col("party_size_distribution"), _empty(PARTY_ROW)).alias("party_size_distribution"),
+            F.coalesce(F.col("_avg"), F.lit(0.0)).alias("avg_party_size"),
+            insight.alias("insight")]
+
+
 def report_from_partials(groups: DataFrame, sp: DataFrame, bp: DataFrame, up: DataFrame,
                          generated_at: Column, by: list[str] = ()) -> DataFrame:
     """The report row of every group in ``groups`` (one row per ``by`` value)."""
@@ -169,24 +186,11 @@ def report_from_partials(groups: DataFrame, sp: DataFrame, bp: DataFrame, up: Da
     out = groups
     for part in parts:
         out = _attach(out, part, by)
-    female = F.coalesce(F.col("_female"), F.lit(0.0))
-    male = F.coalesce(F.col("_male"), F.lit(0.0))
-    top_age = F.coalesce(strip_unicode(F.col("_top.label")), F.lit(customers.NO_AGE_LABEL))
-    party_text = F.when(F.col("_best").isNull(), F.lit(customers.NO_PARTY_TEXT)).otherwise(
-        F.format_string(customers.PARTY_TEXT, F.col("_best.size")))
-    insight = F.concat(top_age, F.lit(customers.INSIGHT_LEAD), customers.gender_balance(female, male),
-                       F.lit(" "), party_text)
-    report = F.struct(
-        F.coalesce(F.col("age_group"), _empty(AGE_ROW)).alias("age_group"),
-        F.coalesce(F.col("gender"), _empty(GENDER_ROW)).alias("gender"),
-        F.coalesce(F.col("party_size_distribution"), _empty(PARTY_ROW)).alias("party_size_distribution"),
-        F.coalesce(F.col("_avg"), F.lit(0.0)).alias("avg_party_size"),
-        insight.alias("insight"))
     return out.select(*by, generated_at.alias("generated_at"),
                       F.coalesce(F.col("time_slot"), _empty(TIME_ROW)).alias("time_slot"),
                       F.coalesce(F.col("day_slot"), _empty(DAY_ROW)).alias("day_slot"),
                       F.coalesce(F.col("monthly"), _empty(MONTH_ROW)).alias("monthly"),
-                      report.alias("report"))
+                      F.struct(*_customer_fields()).alias("report"))
 
 
 def full_report(slots: DataFrame, reservations: DataFrame, users: DataFrame,
@@ -197,12 +201,33 @@ def full_report(slots: DataFrame, reservations: DataFrame, users: DataFrame,
     ``time_slot``, ``day_slot``, ``monthly`` and ``report`` (a struct of
     ``age_group``, ``gender``, ``party_size_distribution``,
     ``avg_party_size`` and ``insight``). Empty sections are empty arrays.
+
+    Each table is scanned once: its partial aggregate is materialized in the
+    shared checkpoint folder and every section is derived from it.
     """
     spark = slots.sparkSession
     one_row = spark.range(1).select()
     stamp = F.date_format(F.lit(as_of).cast("timestamp_ntz"), GENERATED_AT_FORMAT)
-    return report_from_partials(one_row, slot_partials(slots), booking_partials(reservations),
-                                user_partials(users), stamp)
+    sp = materialize(slot_partials(slots))
+    bp = materialize(booking_partials(reservations))
+    up = materialize(user_partials(users))
+    return report_from_partials(one_row, sp, bp, up, stamp)
+
+
+def customer_report(users: DataFrame, reservations: DataFrame) -> DataFrame:
+    """The customer section as one row: age and gender shares, party sizes, mean size, summary."""
+    one_row = users.sparkSession.range(1).select()
+    up = materialize(user_partials(users))
+    bp = materialize(booking_partials(reservations))
+    out = one_row
+    for part in customer_parts(up, bp):
+        out = _attach(out, part, [])
+    return out.select(*_customer_fields())
+
+
+def customer_insight(users: DataFrame, reservations: DataFrame) -> DataFrame:
+    """One-sentence summary: leading age label, gender balance and most common party size."""
+    return customer_report(users, reservations).select("insight")
 
 
 def report_document(report: DataFrame, run_date: dt.date | None = None) -> DataFrame:

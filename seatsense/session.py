@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -64,3 +64,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base + "/rdd-checkpoints")
     return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate result once and keep it in the shared checkpoint folder.
+
+    Used for partial aggregates that several branches of a plan read: each
+    large input is then scanned once, the lineage is cut, and a lost executor
+    re-reads the checkpoint files instead of recomputing the scan.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

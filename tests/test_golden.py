@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seatsense.functions.labels import (clean_double, clean_integer, normalize_age_label,
                                         normalize_gender_label)
 from seatsense.operators import bookings, customers, demand
+from seatsense.plans import report
 from seatsense.plans.report import full_report
 from seatsense.sources.schemas import RESERVATIONS, RESERVATION_SLOTS, USERS
 
@@ -133,7 +134,7 @@ def test_gender_distribution(users):
 
 
 def test_customer_insight(users, booking_table):
-    assert customers.customer_insight(users, booking_table).first()[0] == (
+    assert report.customer_insight(users, booking_table).first()[0] == (
         "20대 고객의 방문이 가장 많고, 여성 고객 비율이 높은 편이에요. 가장 많은 예약은 2인 방문이에요.")
 
 
