@@ -38,10 +38,14 @@ SCORE_DIVISOR = 10.0
 MEASURE_COLUMNS = ["slots", "occ_sum", "occ_n", "sold_out_n", "speed_units"]
 
 
-def occupancy_exact(max_capacity: Column, remaining: Column) -> Column:
-    """Per-slot occupancy as a decimal with 12 places; NULL unless capacity is positive."""
-    taken = (max_capacity.cast("long") - remaining.cast("long")).cast("decimal(13,0)")
-    return F.when(max_capacity > 0, taken * F.lit(100) / max_capacity.cast("decimal(11,0)"))
+def occupancy_exact(max_capacity: Column, taken_seats: Column) -> Column:
+    """Occupancy ``100 * taken / max`` as a decimal with 12 places; NULL unless capacity is positive.
+
+    ``taken_seats`` may be a sum over slots of the same capacity: the sum of
+    their occupancies is then one exact division per capacity.
+    """
+    num = taken_seats.cast("decimal(20,0)") * F.lit(100)
+    return F.when(max_capacity > 0, num / max_capacity.cast("decimal(11,0)"))
 
 
 def sold_out_flag(status: Column, fold_case: bool = True) -> Column:
@@ -52,19 +56,23 @@ def sold_out_flag(status: Column, fold_case: bool = True) -> Column:
 def slot_measure_columns(slots: DataFrame, fold_case: bool = True) -> DataFrame:
     """Add the per-slot inputs of the demand measures to a slot frame.
 
-    Adds ``occ_exact`` (decimal occupancy), ``sold_out``, ``sellout_minutes``
-    and ``speed_units`` = ``max(0, 540 - minutes)`` for sold-out slots with
-    both timestamps, else 0; speed is ``100 * speed_units / 540``.
+    Adds ``taken`` (seats taken, NULL unless capacity is positive),
+    ``sold_out``, ``sellout_minutes`` and ``speed_units`` =
+    ``max(0, 540 - minutes)`` for sold-out slots with both timestamps, else 0;
+    speed is ``100 * speed_units / 540``. All are 64-bit integers, so the
+    per-row work stays in fast integer arithmetic.
     """
     minutes = whole_minutes_between(F.col("created_at"), F.col("updated_at"))
     sold = sold_out_flag(F.col("status"), fold_case)
     units = F.when((sold == 1) & minutes.isNotNull(),
                    F.greatest(F.lit(0), F.lit(SELLOUT_HORIZON_MINUTES) - minutes)).otherwise(F.lit(0))
+    taken = F.when(F.col("max_capacity") > 0,
+                   F.col("max_capacity").cast("long") - F.col("remaining_capacity").cast("long"))
     return (slots
-            .withColumn("occ_exact", occupancy_exact(F.col("max_capacity"), F.col("remaining_capacity")))
+            .withColumn("taken", taken)
             .withColumn("sold_out", sold)
             .withColumn("sellout_minutes", minutes)
-            .withColumn("speed_units", units.cast("decimal(20,0)")))
+            .withColumn("speed_units", units.cast("long")))
 
 
 def slot_metrics(slots: DataFrame, fold_case: bool = True) -> DataFrame:
@@ -80,25 +88,40 @@ def slot_metrics(slots: DataFrame, fold_case: bool = True) -> DataFrame:
                               F.lit(100.0) * (F.lit(1.0) - minutes / F.lit(float(SELLOUT_HORIZON_MINUTES)))))
     return m.select(
         "slot_id",
-        F.col("occ_exact").cast("double").alias("occupancy"),
+        (F.col("taken").cast("double") * F.lit(100.0) / F.col("max_capacity")).alias("occupancy"),
         F.col("sold_out").cast("int").alias("sold_out"),
         minutes.cast("bigint").alias("sellout_minutes"),
         F.coalesce(speed, F.lit(0.0)).alias("speed"),
     )
 
 
-def demand_partials(slots: DataFrame, keys: list[str | Column], fold_case: bool = True) -> DataFrame:
-    """Additive demand measures per group of ``keys`` (one shuffle, partial aggregation map-side)."""
-    m = slot_measure_columns(slots, fold_case)
-    return m.groupBy(*keys).agg(*_measure_aggs(
-        F.lit(1), F.col("occ_exact"), F.col("sold_out"), F.col("speed_units"), raw=True))
-
+def demand_partials(slots: DataFrame, keys: list[str], fold_case: bool = True,
+                    extra_sums: dict[str, Column] | None = None) -> DataFrame:
+    """Additive demand measures per group of ``keys``.
 
-def _measure_aggs(one: Column, occ: Column, sold: Column, units: Column, raw: bool) -> list[Column]:
-    if raw:
-        return [F.count(one).alias("slots"), F.sum(occ).alias("occ_sum"),
-                F.count(occ).alias("occ_n"), F.sum(sold).cast("bigint").alias("sold_out_n"),
-                F.sum(units).alias("speed_units")]
+    The slots are first summed per (keys, capacity) with integer sums -
+    partial aggregation runs map-side, so a venue holding most slots is
+    reduced before the shuffle. The mean of per-slot occupancies then needs
+    one exact decimal division per (keys, capacity) row instead of one per
+    slot: slots of equal capacity add their taken seats. ``extra_sums`` are
+    further per-slot sums carried along (name to column).
+    """
+    extra = extra_sums or {}
+    m = slot_measure_columns(slots, fold_case)
+    by_capacity = m.groupBy(*keys, "max_capacity").agg(
+        F.count(F.lit(1)).alias("slots"), F.sum("taken").alias("taken"),
+        F.count("taken").alias("occ_n"), F.sum("sold_out").cast("long").alias("sold_out_n"),
+        F.sum("speed_units").alias("speed_units"),
+        *[F.sum(c).alias(name) for name, c in extra.items()])
+    return by_capacity.groupBy(*keys).agg(
+        F.sum("slots").alias("slots"),
+        F.sum(occupancy_exact(F.col("max_capacity"), F.col("taken"))).alias("occ_sum"),
+        F.sum("occ_n").alias("occ_n"), F.sum("sold_out_n").alias("sold_out_n"),
+        F.sum("speed_units").alias("speed_units"),
+        *[F.sum(name).alias(name) for name in extra])
+
+
+def _measure_aggs() -> list[Column]:
     return [F.sum("slots").alias("slots"), F.sum("occ_sum").alias("occ_sum"),
             F.sum("occ_n").alias("occ_n"), F.sum("sold_out_n").alias("sold_out_n"),
             F.sum("speed_units").alias("speed_units")]
@@ -106,7 +129,7 @@ def _measure_aggs(one: Column, occ: Column, sold: Column, units: Column, raw: bo
 
 def rollup_demand(partials: DataFrame, keys: list[str | Column]) -> DataFrame:
     """Re-aggregate additive partial rows to coarser ``keys``."""
-    return partials.groupBy(*keys).agg(*_measure_aggs(None, None, None, None, raw=False))
+    return partials.groupBy(*keys).agg(*_measure_aggs())
 
 
 def _floor0(c: Column) -> Column:
@@ -207,13 +230,11 @@ def demand_by_date(slots: DataFrame) -> DataFrame:
 def monthly_demand(slots: DataFrame) -> DataFrame:
     """Per month of slot date: slots, seats offered and taken, and demand measures."""
     keyed = slots.withColumn("month", F.date_format("reservation_date", "yyyy-MM"))
-    m = slot_measure_columns(keyed)
-    taken = F.when(F.col("max_capacity").isNotNull() & F.col("remaining_capacity").isNotNull(),
-                   F.col("max_capacity").cast("long") - F.col("remaining_capacity").cast("long"))
-    partials = m.groupBy("month").agg(
-        *_measure_aggs(F.lit(1), F.col("occ_exact"), F.col("sold_out"), F.col("speed_units"), raw=True),
-        F.sum(F.col("max_capacity").cast("long")).alias("seats_offered"),
-        F.sum(taken).alias("seats_taken"))
+    both = F.col("max_capacity").isNotNull() & F.col("remaining_capacity").isNotNull()
+    seats = {"seats_offered": F.col("max_capacity").cast("long"),
+             "seats_taken": F.when(both, F.col("max_capacity").cast("long")
+                                   - F.col("remaining_capacity").cast("long"))}
+    partials = demand_partials(keyed, ["month"], extra_sums=seats)
     done = finish_demand(partials, ["month", "seats_offered", "seats_taken"])
     return (done.orderBy(F.col("month").asc_nulls_first())
             .select("month", "slots", "seats_offered", "seats_taken", "avg_occupancy",

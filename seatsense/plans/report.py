@@ -33,7 +33,7 @@ from seatsense.functions.rounding import exact_ratio_rounded, percent_of
 from seatsense.operators import customers
 from seatsense.operators.bookings import filter_successful_bookings
 from seatsense.operators.demand import demand_partials, rollup_demand, time_slot_rows, weekday_rows
-from seatsense.session import materialize
+from seatsense.session import materialize_all
 
 GENERATED_AT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -88,11 +88,18 @@ def _nest(rows: DataFrame, by: list[str], sort_keys: list[Column], fields: list[
             .agg(F.transform(F.sort_array(F.collect_list(packed)), lambda x: x["row"]).alias(name)))
 
 
-def _attach(groups: DataFrame, part: DataFrame, by: list[str]) -> DataFrame:
-    """Add a per-group frame's columns to ``groups`` (one row per group)."""
-    if not by:
-        return groups.crossJoin(part)
-    return groups.join(part, list(by), "left")
+def _assemble(groups: DataFrame, parts: list[DataFrame], by: list[str]) -> DataFrame:
+    """Put per-group frames side by side: one row per group of ``groups``.
+
+    Every part has at most one row per group. With no grouping columns each
+    part is a one-row global aggregate, attached by a broadcast of that one
+    row; otherwise parts are left-joined on the group columns, so a group
+    without rows in a part gets NULL there.
+    """
+    out = groups
+    for part in parts:
+        out = out.crossJoin(F.broadcast(part)) if not by else out.join(part, list(by), "left")
+    return out
 
 
 def _total_per_group(rows: DataFrame, by: list[str], col: str, name: str) -> DataFrame:
@@ -182,10 +189,7 @@ def report_from_partials(groups: DataFrame, sp: DataFrame, bp: DataFrame, up: Da
                          generated_at: Column, by: list[str] = ()) -> DataFrame:
     """The report row of every group in ``groups`` (one row per ``by`` value)."""
     t, d = demand_sections(sp, by)
-    parts = [t, d, monthly_section(bp, by), *customer_parts(up, bp, by)]
-    out = groups
-    for part in parts:
-        out = _attach(out, part, by)
+    out = _assemble(groups, [t, d, monthly_section(bp, by), *customer_parts(up, bp, by)], list(by))
     return out.select(*by, generated_at.alias("generated_at"),
                       F.coalesce(F.col("time_slot"), _empty(TIME_ROW)).alias("time_slot"),
                       F.coalesce(F.col("day_slot"), _empty(DAY_ROW)).alias("day_slot"),
@@ -208,21 +212,19 @@ def full_report(slots: DataFrame, reservations: DataFrame, users: DataFrame,
     spark = slots.sparkSession
     one_row = spark.range(1).select()
     stamp = F.date_format(F.lit(as_of).cast("timestamp_ntz"), GENERATED_AT_FORMAT)
-    sp = materialize(slot_partials(slots))
-    bp = materialize(booking_partials(reservations))
-    up = materialize(user_partials(users))
+    # Slot and booking partials are bounded by the calendar (times, weekdays,
+    # months, party sizes), so they are kept in one partition; user label
+    # pairs are free text and keep the default partitioning.
+    sp, bp, up = materialize_all(
+        [slot_partials(slots), booking_partials(reservations), user_partials(users)], [1, 1, None])
     return report_from_partials(one_row, sp, bp, up, stamp)
 
 
 def customer_report(users: DataFrame, reservations: DataFrame) -> DataFrame:
     """The customer section as one row: age and gender shares, party sizes, mean size, summary."""
     one_row = users.sparkSession.range(1).select()
-    up = materialize(user_partials(users))
-    bp = materialize(booking_partials(reservations))
-    out = one_row
-    for part in customer_parts(up, bp):
-        out = _attach(out, part, [])
-    return out.select(*_customer_fields())
+    up, bp = materialize_all([user_partials(users), booking_partials(reservations)], [None, 1])
+    return _assemble(one_row, customer_parts(up, bp), []).select(*_customer_fields())
 
 
 def customer_insight(users: DataFrame, reservations: DataFrame) -> DataFrame:

@@ -66,12 +66,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Compute a small intermediate result once and keep it in the shared checkpoint folder.
 
     Used for partial aggregates that several branches of a plan read: each
     large input is then scanned once, the lineage is cut, and a lost executor
     re-reads the checkpoint files instead of recomputing the scan.
+    ``partitions=1`` suits results whose size is bounded by a fixed key space
+    (times of day, weekdays, months): later aggregations over a single
+    partition need no shuffle.
     """
     ensure_checkpoint_dir(df.sparkSession)
+    if partitions is not None:
+        df = df.coalesce(partitions)
     return df.checkpoint(eager=True)
+
+
+def materialize_all(frames: list[DataFrame], partitions: list[int | None] | None = None) -> list[DataFrame]:
+    """:func:`materialize` several independent results as concurrent Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    parts = partitions or [None] * len(frames)
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        return list(pool.map(lambda fp: materialize(fp[0], fp[1]), zip(frames, parts)))
