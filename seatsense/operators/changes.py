@@ -105,9 +105,11 @@ def reservation_status_history(changes: DataFrame) -> DataFrame:
     """Validity intervals of each booking's status and size (slowly changing history).
 
     A window per booking orders its changes; a booking has few changes, so
-    every window partition is small.
+    every window partition is small. Copies of a change share its booking, so
+    the changes are hash-partitioned by booking once and both the
+    deduplication and the window run on that partitioning (one shuffle).
     """
-    d = dedupe_changes(changes)
+    d = changes.repartition("reservation_id").dropDuplicates(["reservation_id", "change_id"])
     w = Window.partitionBy("reservation_id").orderBy("changed_at", "change_id")
     nxt = F.lead("changed_at").over(w)
     return (d.withColumn("valid_to", nxt)
