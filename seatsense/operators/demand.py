@@ -68,11 +68,8 @@ def slot_measure_columns(slots: DataFrame, fold_case: bool = True) -> DataFrame:
                    F.greatest(F.lit(0), F.lit(SELLOUT_HORIZON_MINUTES) - minutes)).otherwise(F.lit(0))
     taken = F.when(F.col("max_capacity") > 0,
                    F.col("max_capacity").cast("long") - F.col("remaining_capacity").cast("long"))
-    return (slots
-            .withColumn("taken", taken)
-            .withColumn("sold_out", sold)
-            .withColumn("sellout_minutes", minutes)
-            .withColumn("speed_units", units.cast("long")))
+    return slots.withColumns({"taken": taken, "sold_out": sold, "sellout_minutes": minutes,
+                              "speed_units": units.cast("long")})
 
 
 def slot_metrics(slots: DataFrame, fold_case: bool = True) -> DataFrame:
@@ -159,15 +156,11 @@ def finish_demand(partials: DataFrame, keep: list[str]) -> DataFrame:
     speed = F.coalesce(exact_ratio_rounded(F.col("speed_units"),
                                            F.col("slots") * F.lit(SELLOUT_HORIZON_MINUTES), 100),
                        F.lit(0.0))
-    out = (partials
-           .withColumn("avg_occupancy", avg_occ)
-           .withColumn("sold_out_rate", rate)
-           .withColumn("speed_score", speed))
-    out = out.withColumn("preference_score",
-                         preference_score(F.col("avg_occupancy"), F.col("sold_out_rate"),
-                                          F.col("speed_score")))
-    return out.select(*keep, "slots", "avg_occupancy", "sold_out_rate", "speed_score",
-                      "preference_score")
+    out = partials.select(*keep, "slots", avg_occ.alias("avg_occupancy"), rate.alias("sold_out_rate"),
+                          speed.alias("speed_score"))
+    return out.withColumn("preference_score",
+                          preference_score(F.col("avg_occupancy"), F.col("sold_out_rate"),
+                                           F.col("speed_score")))
 
 
 def demand_by(slots: DataFrame, keys: list[str], fold_case: bool = True) -> DataFrame:

@@ -47,8 +47,15 @@ def _updates(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "slot_updates")
 
 
-def _out(spark: SparkSession, name: str) -> str:
-    return work_path(spark, "seatsense", name)
+def _source_key(source_dir: str) -> str:
+    return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def _out(spark: SparkSession, name: str, source_dir: str | None = None) -> str:
+    """Output location of a job; jobs over different source folders never share one."""
+    if source_dir is None:
+        return work_path(spark, "seatsense", name)
+    return work_path(spark, "seatsense", _source_key(source_dir), name)
 
 
 # Slot demand -----------------------------------------------------------------
@@ -115,7 +122,7 @@ def validate_slots_job(spark: SparkSession, source_dir: str) -> DataFrame:
     ``valid=false`` the quarantine with its reasons.
     """
     flagged = quality.flag_slots(_slots(spark, source_dir, None))
-    written = write_table(flagged, _out(spark, "slots_checked"), partition_by=["valid"])
+    written = write_table(flagged, _out(spark, "slots_checked", source_dir), partition_by=["valid"])
     return written.select("slot_id", F.col("valid").cast("boolean").alias("valid"), "reason")
 
 
@@ -129,7 +136,7 @@ def filter_successful_bookings_job(spark: SparkSession, source_dir: str) -> Data
 def dedupe_reservations_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the booking table with repeated deliveries removed; return it."""
     deduped = bookings.dedupe_bookings(_bookings(spark, source_dir))
-    return write_table(deduped, _out(spark, "reservations_deduped"))
+    return write_table(deduped, _out(spark, "reservations_deduped", source_dir))
 
 
 def monthly_visitors_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,7 +198,7 @@ def validate_reservations_job(spark: SparkSession, source_dir: str) -> DataFrame
     ``valid=false`` the quarantine with its reasons.
     """
     flagged = quality.flag_reservations(_bookings(spark, source_dir))
-    written = write_table(flagged, _out(spark, "reservations_checked"), partition_by=["valid"])
+    written = write_table(flagged, _out(spark, "reservations_checked", source_dir), partition_by=["valid"])
     return written.select("reservation_id", F.col("valid").cast("boolean").alias("valid"), "reason")
 
 
@@ -284,20 +291,20 @@ def full_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_analysis_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the report snapshot for :data:`DEFAULT_AS_OF` under the work folder."""
     return snapshots.daily_analysis_snapshot(spark, source_dir, DEFAULT_AS_OF,
-                                             _out(spark, "analysis"))
+                                             _out(spark, "analysis", source_dir))
 
 
 def local_report_file_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the report as one JSON file in the work folder; return its path and summary."""
     return snapshots.local_report_file(spark, source_dir, DEFAULT_AS_OF,
-                                       _out(spark, "analysis_report.json"))
+                                       _out(spark, "analysis_report.json", source_dir))
 
 
 def snapshot_history_backfill_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the snapshots of the last seven days of the booking span."""
     end = DEFAULT_AS_OF.date() - dt.timedelta(days=1)
     return snapshots.snapshot_history_backfill(spark, source_dir, end - dt.timedelta(days=6), end,
-                                               _out(spark, "analysis_backfill"))
+                                               _out(spark, "analysis_backfill", source_dir))
 
 
 # Loaders ----------------------------------------------------------------------
@@ -332,7 +339,7 @@ def merge_reservation_changes_job(spark: SparkSession, source_dir: str) -> DataF
     of a booking does not depend on how often it is applied.
     """
     merged = changes.merge_reservation_changes(_bookings(spark, source_dir), _changes(spark, source_dir))
-    return write_table(merged, _out(spark, "reservations_current"))
+    return write_table(merged, _out(spark, "reservations_current", source_dir))
 
 
 def merge_slot_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -340,8 +347,8 @@ def merge_slot_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     slots = _slots(spark, source_dir, ["slot_id", "max_capacity", "remaining_capacity", "status",
                                         "updated_at"])
     updates = _updates(spark, source_dir)
-    write_table(changes.unknown_slot_updates(slots, updates), _out(spark, "slot_updates_quarantine"))
-    return write_table(changes.merge_slot_updates(slots, updates), _out(spark, "slots_current"))
+    write_table(changes.unknown_slot_updates(slots, updates), _out(spark, "slot_updates_quarantine", source_dir))
+    return write_table(changes.merge_slot_updates(slots, updates), _out(spark, "slots_current", source_dir))
 
 
 def reservation_status_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -395,17 +402,13 @@ def approx_frequent_age_labels_job(spark: SparkSession, source_dir: str) -> Data
 
 # Incremental --------------------------------------------------------------------------
 
-def _source_key(source_dir: str) -> str:
-    return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-
-
 def incremental_monthly_visitors_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bring the monthly visitor totals up to date with every change received so far.
 
     State is kept per source folder under the work folder; a later call only
     applies changes that arrived since the last committed run.
     """
-    root = _out(spark, f"incremental_monthly/{_source_key(source_dir)}")
+    root = _out(spark, "incremental_monthly", source_dir)
     return incremental.run_incremental_monthly(
         spark, _bookings(spark, source_dir), _changes(spark, source_dir), root)
 
