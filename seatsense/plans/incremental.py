@@ -2,10 +2,11 @@
 
 State lives in a folder of numbered versions::
 
-    root/v=<n>/applied/   winning change per touched key (one row per booking or slot)
-    root/v=<n>/monthly/   additive monthly totals: visitors and successful bookings
-    root/v=<n>/quarantine/ updates for unknown slots first seen in version n
-    root/_commits/<n>     marker written last; holds the ingestion watermark
+    root/v=<n>/<attempt>/applied/    winning change per touched key (one row per booking or slot)
+    root/v=<n>/<attempt>/monthly/    additive monthly totals: visitors and successful bookings
+    root/v=<n>/<attempt>/quarantine/ updates for unknown slots first seen in version n
+    root/_commits/<n>                marker written last: the attempt that counts and the
+                                     ingestion watermark
 
 A version counts only once its marker exists, so a run that stops half way
 leaves the last committed version intact and the next run redoes the rest.
@@ -24,6 +25,8 @@ state, never the export.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,9 @@ from seatsense.functions.calendar import month_label
 from seatsense.operators.bookings import dedupe_bookings, is_successful
 from seatsense.operators.changes import is_delete
 
+# Version of the state folder layout; state written under another layout is never read.
+STATE_LAYOUT = 2
+
 APPLIED_BOOKINGS = T.StructType([
     T.StructField("reservation_id", T.LongType()),
     T.StructField("month", T.StringType()),
@@ -68,7 +74,13 @@ QUARANTINE = T.StructType([
 
 
 class VersionedState:
-    """Numbered state versions under ``root`` with commit markers (see module doc)."""
+    """Numbered state versions under ``root`` with commit markers (see module doc).
+
+    Every attempt at a version writes into its own fresh folder
+    ``v=<n>/<attempt>/``; the commit marker names the attempt that counts. A
+    stopped attempt is simply never committed, so nothing is ever overwritten
+    or deleted.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -77,8 +89,12 @@ class VersionedState:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def path(self, version: int, part: str) -> str:
-        return f"{self.root}/v={version}/{part}"
+    @staticmethod
+    def new_attempt() -> str:
+        return uuid.uuid4().hex
+
+    def path(self, version: int, part: str, attempt: str) -> str:
+        return f"{self.root}/v={version}/{attempt}/{part}"
 
     def committed(self) -> list[int]:
         folder = self._Path(f"{self.root}/_commits")
@@ -91,29 +107,52 @@ class VersionedState:
         versions = self.committed()
         return versions[-1] if versions else None
 
-    def watermark(self, version: int) -> dt.datetime | None:
-        stream = self._fs.open(self._Path(f"{self.root}/_commits/{version}"))
+    def _read_text(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
         try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return dt.datetime.fromisoformat(text) if text.strip() else None
 
-    def commit(self, version: int, watermark: dt.datetime | None) -> None:
-        out = self._fs.create(self._Path(f"{self.root}/_commits/{version}"), True)
+    def _write_text(self, path: str, text: str) -> None:
+        out = self._fs.create(self._Path(path), True)
         try:
-            out.write(bytearray((watermark.isoformat() if watermark else "").encode("utf-8")))
+            out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
 
-    def read(self, version: int, part: str, schema: T.StructType) -> DataFrame:
-        path = self.path(version, part)
+    def _marker(self, version: int) -> dict:
+        return json.loads(self._read_text(f"{self.root}/_commits/{version}"))
+
+    def watermark(self, version: int) -> dt.datetime | None:
+        mark = self._marker(version).get("watermark")
+        return dt.datetime.fromisoformat(mark) if mark else None
+
+    def commit(self, version: int, watermark: dt.datetime | None, attempt: str) -> None:
+        """Make ``attempt`` the content of ``version`` (the marker is written last)."""
+        body = {"watermark": watermark.isoformat() if watermark else None, "attempt": attempt}
+        self._write_text(f"{self.root}/_commits/{version}", json.dumps(body))
+
+    def read(self, version: int, part: str, schema: T.StructType | None = None) -> DataFrame:
+        path = self.path(version, part, self._marker(version)["attempt"])
         if self._fs.exists(self._Path(path)):
-            return self.spark.read.schema(schema).parquet(path)
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            return reader.parquet(path)
         return self.spark.createDataFrame([], schema)
 
-    def write(self, version: int, part: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(version, part))
+    def write(self, version: int, part: str, df: DataFrame, attempt: str) -> None:
+        df.write.mode("errorifexists").parquet(self.path(version, part, attempt))
+
+    def snapshot_once(self, name: str, df: DataFrame | None) -> DataFrame:
+        """Write ``df`` as the named snapshot the first time; later calls read the same snapshot."""
+        marker = f"{self.root}/_ready/{name}"
+        if not self._fs.exists(self._Path(marker)):
+            if df is None:
+                raise RuntimeError(f"no snapshot {name!r} under {self.root}")
+            attempt = self.new_attempt()
+            df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{attempt}")
+            self._write_text(marker, attempt)
+        return self.spark.read.parquet(f"{self.root}/{name}/{self._read_text(marker).strip()}")
 
 
 def _newer(new_at: Column, new_id: Column, old_at: Column, old_id: Column) -> Column:
@@ -145,8 +184,8 @@ def initial_monthly(base: DataFrame) -> DataFrame:
 
 
 def apply_booking_batch(state: VersionedState, base: DataFrame, changes: DataFrame,
-                        version: int, previous: int | None) -> None:
-    """Write version ``version`` = version ``previous`` plus ``changes`` (not yet committed)."""
+                        version: int, previous: int | None) -> str:
+    """Write version ``version`` = version ``previous`` plus ``changes``; returns the attempt to commit."""
     spark = state.spark
     if previous is None:
         prev_applied = spark.createDataFrame([], APPLIED_BOOKINGS)
@@ -180,8 +219,10 @@ def apply_booking_batch(state: VersionedState, base: DataFrame, changes: DataFra
                             new_deleted.alias("deleted"), F.col("c.changed_at").alias("changed_at"),
                             F.col("c.change_id").alias("change_id"))
     kept = prev_applied.join(moved.select("reservation_id"), "reservation_id", "left_anti")
-    state.write(version, "applied", kept.unionByName(new_rows))
-    state.write(version, "monthly", monthly.select(*MONTHLY.fieldNames()))
+    attempt = state.new_attempt()
+    state.write(version, "applied", kept.unionByName(new_rows), attempt)
+    state.write(version, "monthly", monthly.select(*MONTHLY.fieldNames()), attempt)
+    return attempt
 
 
 def current_monthly_visitors(state: VersionedState, base: DataFrame | None = None) -> DataFrame:
@@ -230,16 +271,19 @@ def run_incremental_monthly(spark: SparkSession, reservations: DataFrame, change
     if newest is not None:
         pending = pending.where(F.col("ingested_at") <= F.lit(newest))
     version = 0 if previous is None else previous + 1
-    apply_booking_batch(state, base, pending, version, previous)
-    state.commit(version, newest or mark)
+    attempt = apply_booking_batch(state, base, pending, version, previous)
+    state.commit(version, newest or mark, attempt)
     return current_monthly_visitors(state)
 
 
 # Slots ------------------------------------------------------------------------------------
 
 def apply_slot_batch(state: VersionedState, slot_ids: DataFrame, updates: DataFrame,
-                     version: int, previous: int | None) -> None:
-    """Write version ``version``: winning updates of known slots, and newly seen unknown-slot updates."""
+                     version: int, previous: int | None) -> str:
+    """Write version ``version``: winning updates of known slots and newly seen unknown-slot updates.
+
+    Returns the attempt to commit.
+    """
     spark = state.spark
     prev_applied = (state.read(previous, "applied", APPLIED_SLOTS) if previous is not None
                     else spark.createDataFrame([], APPLIED_SLOTS))
@@ -257,8 +301,10 @@ def apply_slot_batch(state: VersionedState, slot_ids: DataFrame, updates: DataFr
                             F.col("c.status").alias("status"), F.col("c.changed_at").alias("changed_at"),
                             F.col("c.update_id").alias("update_id"))
     kept = prev_applied.join(moved.select("slot_id"), "slot_id", "left_anti")
-    state.write(version, "applied", kept.unionByName(new_rows))
-    state.write(version, "quarantine", unknown.select(*QUARANTINE.fieldNames()))
+    attempt = state.new_attempt()
+    state.write(version, "applied", kept.unionByName(new_rows), attempt)
+    state.write(version, "quarantine", unknown.select(*QUARANTINE.fieldNames()), attempt)
+    return attempt
 
 
 def all_quarantine(state: VersionedState, upto: int | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from seatsense.operators import bookings, changes, customers, demand, estimates,
 from seatsense.plans import incremental, report, snapshots
 from seatsense.plans.report import BOOKING_COLUMNS, SLOT_COLUMNS, USER_COLUMNS, full_report
 from seatsense.session import work_path
-from seatsense.sources.sinks import write_table
+from seatsense.sources.sinks import new_run_path, write_table
 from seatsense.sources.tables import read_table
 
 # Reports built by the jobs are stamped as of the first moment after the booking span.
@@ -51,6 +51,11 @@ def _source_key(source_dir: str) -> str:
     return hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+def _new_table(spark: SparkSession, name: str, source_dir: str) -> str:
+    """A fresh folder for this run's copy of table ``name`` (earlier runs' copies stay as they are)."""
+    return new_run_path(_out(spark, name, source_dir))
+
+
 def _out(spark: SparkSession, name: str, source_dir: str | None = None) -> str:
     """Output location of a job; jobs over different source folders never share one."""
     if source_dir is None:
@@ -122,7 +127,7 @@ def validate_slots_job(spark: SparkSession, source_dir: str) -> DataFrame:
     ``valid=false`` the quarantine with its reasons.
     """
     flagged = quality.flag_slots(_slots(spark, source_dir, None))
-    written = write_table(flagged, _out(spark, "slots_checked", source_dir), partition_by=["valid"])
+    written = write_table(flagged, _new_table(spark, "slots_checked", source_dir), partition_by=["valid"])
     return written.select("slot_id", F.col("valid").cast("boolean").alias("valid"), "reason")
 
 
@@ -136,7 +141,7 @@ def filter_successful_bookings_job(spark: SparkSession, source_dir: str) -> Data
 def dedupe_reservations_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the booking table with repeated deliveries removed; return it."""
     deduped = bookings.dedupe_bookings(_bookings(spark, source_dir))
-    return write_table(deduped, _out(spark, "reservations_deduped", source_dir))
+    return write_table(deduped, _new_table(spark, "reservations_deduped", source_dir))
 
 
 def monthly_visitors_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -198,7 +203,7 @@ def validate_reservations_job(spark: SparkSession, source_dir: str) -> DataFrame
     ``valid=false`` the quarantine with its reasons.
     """
     flagged = quality.flag_reservations(_bookings(spark, source_dir))
-    written = write_table(flagged, _out(spark, "reservations_checked", source_dir), partition_by=["valid"])
+    written = write_table(flagged, _new_table(spark, "reservations_checked", source_dir), partition_by=["valid"])
     return written.select("reservation_id", F.col("valid").cast("boolean").alias("valid"), "reason")
 
 
@@ -333,13 +338,13 @@ def dedupe_reservation_changes_job(spark: SparkSession, source_dir: str) -> Data
 
 
 def merge_reservation_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the current booking table (export plus change log) and return it.
+    """Write the current booking table (export plus change log) as a new version and return it.
 
-    Rerunning with the same changes rewrites the same rows: the winning change
+    Rerunning with the same changes writes the same rows: the winning change
     of a booking does not depend on how often it is applied.
     """
     merged = changes.merge_reservation_changes(_bookings(spark, source_dir), _changes(spark, source_dir))
-    return write_table(merged, _out(spark, "reservations_current", source_dir))
+    return write_table(merged, _new_table(spark, "reservations_current", source_dir))
 
 
 def merge_slot_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -347,8 +352,9 @@ def merge_slot_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
     slots = _slots(spark, source_dir, ["slot_id", "max_capacity", "remaining_capacity", "status",
                                         "updated_at"])
     updates = _updates(spark, source_dir)
-    write_table(changes.unknown_slot_updates(slots, updates), _out(spark, "slot_updates_quarantine", source_dir))
-    return write_table(changes.merge_slot_updates(slots, updates), _out(spark, "slots_current", source_dir))
+    quarantine = changes.unknown_slot_updates(slots, updates)
+    write_table(quarantine, _new_table(spark, "slot_updates_quarantine", source_dir))
+    return write_table(changes.merge_slot_updates(slots, updates), _new_table(spark, "slots_current", source_dir))
 
 
 def reservation_status_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -408,7 +414,7 @@ def incremental_monthly_visitors_job(spark: SparkSession, source_dir: str) -> Da
     State is kept per source folder under the work folder; a later call only
     applies changes that arrived since the last committed run.
     """
-    root = _out(spark, "incremental_monthly", source_dir)
+    root = _out(spark, f"incremental_monthly-layout{incremental.STATE_LAYOUT}", source_dir)
     return incremental.run_incremental_monthly(
         spark, _bookings(spark, source_dir), _changes(spark, source_dir), root)
 

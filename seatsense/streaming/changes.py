@@ -54,15 +54,6 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
     query.awaitTermination()
 
 
-def _materialize_once(state: VersionedState, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` under the state folder the first time; later runs read the same snapshot."""
-    path = f"{state.root}/{name}"
-    fs_path = state._Path(path + "/_SUCCESS")
-    if not state._fs.exists(fs_path):
-        df.write.mode("overwrite").parquet(path)
-    return state.spark.read.parquet(path)
-
-
 def _booking_handler(state: VersionedState, base: DataFrame,
                      after: Callable[[], None] | None = None) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -70,8 +61,8 @@ def _booking_handler(state: VersionedState, base: DataFrame,
         if latest is not None and latest >= batch_id:
             return
         newest = batch.agg(F.max("ingested_at")).first()[0]
-        incremental.apply_booking_batch(state, base, batch, batch_id, latest)
-        state.commit(batch_id, newest)
+        attempt = incremental.apply_booking_batch(state, base, batch, batch_id, latest)
+        state.commit(batch_id, newest, attempt)
         if after is not None:
             after()
     return handle
@@ -86,14 +77,14 @@ def stream_booking_changes(spark: SparkSession, changes: DataFrame, reservations
     :func:`incremental.current_monthly_visitors`.
     """
     state = VersionedState(spark, root)
-    base = _materialize_once(state, "base", incremental.booking_base(reservations))
+    base = state.snapshot_once("base", incremental.booking_base(reservations))
     run_until_caught_up(changes, _booking_handler(state, base), checkpoint)
     return state
 
 
 def merged_bookings(state: VersionedState) -> DataFrame:
     """The booking table maintained by :func:`stream_booking_changes`."""
-    base = state.spark.read.parquet(f"{state.root}/base")
+    base = state.snapshot_once("base", None)
     return incremental.current_bookings(state, base)
 
 
@@ -101,15 +92,15 @@ def stream_slot_updates(spark: SparkSession, updates: DataFrame, slots: DataFram
                         root: str, checkpoint: str) -> VersionedState:
     """Apply the slot update stream to the slot table state; quarantine unknown slots' updates."""
     state = VersionedState(spark, root)
-    slot_ids = _materialize_once(state, "slot_ids", slots.select("slot_id").distinct())
+    slot_ids = state.snapshot_once("slot_ids", slots.select("slot_id").distinct())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = state.latest()
         if latest is not None and latest >= batch_id:
             return
         newest = batch.agg(F.max("ingested_at")).first()[0]
-        incremental.apply_slot_batch(state, slot_ids, batch, batch_id, latest)
-        state.commit(batch_id, newest)
+        attempt = incremental.apply_slot_batch(state, slot_ids, batch, batch_id, latest)
+        state.commit(batch_id, newest, attempt)
 
     run_until_caught_up(updates, handle, checkpoint)
     return state
@@ -126,11 +117,35 @@ def first_sellout_stream(updates: DataFrame) -> DataFrame:
                                        F.count(F.lit(1)).alias("reports"))
 
 
-def run_first_sellout(updates: DataFrame, table: str, checkpoint: str) -> None:
-    """Keep ``table`` equal to the current first-sellout aggregate (rewritten each micro-batch)."""
+def run_first_sellout(updates: DataFrame, root: str, checkpoint: str) -> VersionedState:
+    """Keep the first-sellout aggregate under ``root``: each micro-batch commits the complete result."""
+    state = VersionedState(updates.sparkSession, root)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        latest = state.latest()
+        if latest is not None and latest >= batch_id:
+            return
+        attempt = state.new_attempt()
+        state.write(batch_id, "first_sellout", batch, attempt)
+        state.commit(batch_id, None, attempt)
+
     run_until_caught_up(first_sellout_stream(updates), handle, checkpoint, output_mode="complete")
+    return state
+
+
+FIRST_SELLOUT = T.StructType([
+    T.StructField("slot_id", T.LongType()),
+    T.StructField("first_sold_out_at", T.TimestampNTZType()),
+    T.StructField("reports", T.LongType()),
+])
+
+
+def first_sellouts(state: VersionedState) -> DataFrame:
+    """The latest committed first-sellout table."""
+    v = state.latest()
+    if v is None:
+        return state.spark.createDataFrame([], FIRST_SELLOUT)
+    return state.read(v, "first_sellout", FIRST_SELLOUT)
 
 
 def hourly_change_counts_handler(state: VersionedState, late_limit: dt.timedelta = LATE_LIMIT):
@@ -171,9 +186,10 @@ def hourly_change_counts_handler(state: VersionedState, late_limit: dt.timedelta
             closed = (F.col("window_start") + F.expr("INTERVAL 1 HOUR")) <= F.lit(mark)
         else:
             closed = F.lit(False)
-        state.write(batch_id, "counts", merged.withColumn("emitted", closed))
-        state.write(batch_id, "high_water", spark.createDataFrame([(high,)], HIGH_WATER))
-        state.commit(batch_id, batch.agg(F.max("ingested_at")).first()[0])
+        attempt = state.new_attempt()
+        state.write(batch_id, "counts", merged.withColumn("emitted", closed), attempt)
+        state.write(batch_id, "high_water", spark.createDataFrame([(high,)], HIGH_WATER), attempt)
+        state.commit(batch_id, batch.agg(F.max("ingested_at")).first()[0], attempt)
     return handle
 
 
@@ -244,8 +260,8 @@ def refresh_snapshot_on_change(spark: SparkSession, events: DataFrame, slots: Da
 
     bookings_state = VersionedState(spark, f"{root}/bookings")
     slots_state = VersionedState(spark, f"{root}/slots")
-    base = _materialize_once(bookings_state, "base", incremental.booking_base(reservations))
-    slot_base = _materialize_once(slots_state, "slots", slots)
+    base = bookings_state.snapshot_once("base", incremental.booking_base(reservations))
+    slot_base = slots_state.snapshot_once("slots", slots)
     slot_ids = slot_base.select("slot_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -260,11 +276,11 @@ def refresh_snapshot_on_change(spark: SparkSession, events: DataFrame, slots: Da
             F.col("event_id").alias("update_id"), F.col("key").alias("slot_id"), "remaining_capacity",
             "status", "changed_at", "ingested_at")
         if done[0] is None or done[0] < batch_id:
-            incremental.apply_booking_batch(bookings_state, base, changes, batch_id, done[0])
-            bookings_state.commit(batch_id, newest)
+            attempt = incremental.apply_booking_batch(bookings_state, base, changes, batch_id, done[0])
+            bookings_state.commit(batch_id, newest, attempt)
         if done[1] is None or done[1] < batch_id:
-            incremental.apply_slot_batch(slots_state, slot_ids, updates, batch_id, done[1])
-            slots_state.commit(batch_id, newest)
+            attempt = incremental.apply_slot_batch(slots_state, slot_ids, updates, batch_id, done[1])
+            slots_state.commit(batch_id, newest, attempt)
         current_slots = incremental.current_slots(slots_state, slot_base)
         current_bookings = incremental.current_bookings(bookings_state, base)
         publish_daily_snapshot(current_slots, current_bookings, users, clock(), folder)
