@@ -131,23 +131,32 @@ def clean_integer_column(users: DataFrame, column: str = "age_group", default: i
 
 
 def label_vocabulary_audit(users: DataFrame) -> DataFrame:
-    """Every raw age and gender spelling, its standard label and how many users carry it."""
-    def audit(column: str, standardise) -> DataFrame:
-        counted = users.groupBy(F.col(column).alias("raw")).agg(F.count(F.lit(1)).alias("users"))
-        std = standardise(F.col("raw"))
-        return counted.select(F.lit(column).alias("field"), "raw", std.alias("standard"),
-                              F.col("users").cast("bigint").alias("users"),
-                              F.coalesce(std != F.col("raw"), F.lit(True)).alias("changed"))
-    return (audit("age_group", normalize_age_label)
-            .unionByName(audit("gender", normalize_gender_label))
+    """Every raw age and gender spelling, its standard label and how many users carry it.
+
+    Both columns are stacked into (field, raw) pairs so the table is read
+    once; the standardisers then run once per distinct spelling.
+    """
+    stacked = users.select(F.explode(F.array(
+        F.struct(F.lit("age_group").alias("field"), F.col("age_group").alias("raw")),
+        F.struct(F.lit("gender").alias("field"), F.col("gender").alias("raw")))).alias("p")).select("p.*")
+    counted = stacked.groupBy("field", "raw").agg(F.count(F.lit(1)).alias("users"))
+    std = F.when(F.col("field") == "age_group", normalize_age_label(F.col("raw"))).otherwise(
+        normalize_gender_label(F.col("raw")))
+    return (counted.select("field", "raw", std.alias("standard"), F.col("users").cast("bigint").alias("users"),
+                           F.coalesce(std != F.col("raw"), F.lit(True)).alias("changed"))
             .orderBy("field", F.col("raw").asc_nulls_first()))
 
 
 def age_gender_cross_share(users: DataFrame) -> DataFrame:
-    """Share of users per (standard age, standard gender) pair; each user counts once."""
-    grouped = (users.groupBy(normalize_age_label(F.col("age_group")).alias("age_label"),
-                             normalize_gender_label(F.col("gender")).alias("gender_label"))
-               .agg(F.count(F.lit(1)).alias("users")))
+    """Share of users per (standard age, standard gender) pair; each user counts once.
+
+    Users are counted per raw (age, gender) pair first; the standardisers run
+    on those distinct pairs, which are then merged by their standard labels.
+    """
+    raw = users.groupBy("age_group", "gender").agg(F.count(F.lit(1)).alias("users"))
+    grouped = (raw.groupBy(normalize_age_label(F.col("age_group")).alias("age_label"),
+                           normalize_gender_label(F.col("gender")).alias("gender_label"))
+               .agg(F.sum("users").alias("users")))
     return (bookings.attach_total(grouped, "users")
             .select("age_label", "gender_label", F.col("users").cast("bigint").alias("users"),
                     percent_of(F.col("users"), F.col("_total")).alias("ratio"))
@@ -159,14 +168,17 @@ def visitor_age_distribution(reservations: DataFrame, users: DataFrame) -> DataF
 
     Bookings are first reduced to one row per user (the shared walk-in account
     collapses map-side), then joined to users on ``user_id``: the join sees at
-    most one row per user on each side, so no key is hot.
+    most one row per user on each side, so no key is hot. Counts are then
+    summed per raw age label, and only the distinct raw labels are standardised.
     """
     ok = bookings.filter_successful_bookings(reservations)
     per_user = ok.groupBy("user_id").agg(F.count(F.lit(1)).alias("bookings"),
                                          F.sum(F.col("party_size").cast("long")).alias("visitors"))
-    labels = users.select("user_id", normalize_age_label(F.col("age_group")).alias("_label"))
-    joined = per_user.join(labels, "user_id", "left")
-    grouped = (joined.groupBy(F.coalesce(F.col("_label"), F.lit("None")).alias("age_label"))
+    joined = per_user.join(users.select("user_id", "age_group", F.lit(True).alias("_known")), "user_id", "left")
+    per_raw = (joined.groupBy(F.col("_known").isNull().alias("_unknown"), "age_group")
+               .agg(F.sum("bookings").alias("bookings"), F.sum("visitors").alias("visitors")))
+    label = F.when(F.col("_unknown"), F.lit("None")).otherwise(normalize_age_label(F.col("age_group")))
+    grouped = (per_raw.groupBy(label.alias("age_label"))
                .agg(F.sum("bookings").alias("bookings"), F.sum("visitors").alias("visitors")))
     return (bookings.attach_total(grouped, "bookings")
             .select("age_label", F.col("bookings").cast("bigint").alias("bookings"),
