@@ -18,7 +18,7 @@ coarser grouping is a re-aggregation of finer partial rows (see
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatsense.functions.calendar import (hour_label, weekday_index, weekday_label_of_index,
@@ -282,19 +282,16 @@ def sold_out_status_mismatch(slots: DataFrame) -> DataFrame:
 
 
 def top_sold_out_days(slots: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` slot dates with the most sold-out slots, ties to the earlier date."""
+    """The ``n`` slot dates with the most sold-out slots, ties to the earlier date.
+
+    Each task keeps its own top ``n`` (a distributed top-k); the ranking
+    window then runs over those ``n`` rows only.
+    """
     per_day = (slots.where(F.col("reservation_date").isNotNull())
                .groupBy("reservation_date")
                .agg(F.sum(sold_out_flag(F.col("status"))).cast("bigint").alias("sold_out_slots"),
                     F.count(F.lit(1)).alias("slots")))
-    top = per_day.orderBy(F.col("sold_out_slots").desc(), F.col("reservation_date").asc()).limit(n)
-    w = _rank_window(["sold_out_slots"], ["reservation_date"])
-    return (top.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.col("sold_out_slots").desc(), F.col("reservation_date").asc()]
+    top = per_day.orderBy(*order).limit(n)
+    return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
             .select("rank", "reservation_date", "sold_out_slots", "slots").orderBy("rank"))
-
-
-def _rank_window(desc_cols: list[str], asc_cols: list[str]):
-    from pyspark.sql import Window
-    order = [F.col(c).desc() for c in desc_cols] + [F.col(c).asc() for c in asc_cols]
-    # Runs over at most the top-k rows that the preceding limit keeps.
-    return Window.partitionBy(F.lit(0)).orderBy(*order)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seatsense.operators.demand import MEASURE_COLUMNS
 from seatsense.plans.report import (BOOKING_COLUMNS, BOOKING_KEYS, GENERATED_AT_FORMAT, SLOT_COLUMNS,
                                     SLOT_KEYS, USER_COLUMNS, USER_KEYS, booking_partials, full_report,
                                     report_document, report_from_partials, slot_partials, user_partials)
@@ -111,7 +112,7 @@ def snapshot_history_backfill(spark: SparkSession, source_dir: str, start: dt.da
                 .where(F.col("first_date").isNotNull()))
 
     sp = cumulative_by_date(slot_partials(tagged(slots), ["first_date"]), SLOT_KEYS,
-                            ["slots", "occ_sum", "occ_n", "sold_out_n", "speed_units"], [], end)
+                            MEASURE_COLUMNS, [], end)
     bp = cumulative_by_date(booking_partials(tagged(books), ["first_date"]), BOOKING_KEYS,
                             ["bookings", "visitors"], [], end)
     up = cumulative_by_date(user_partials(tagged(users), ["first_date"]), USER_KEYS,
