@@ -10,11 +10,12 @@ copies, and combines map-side, so no per-key sort or window is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatsense.functions.calendar import month_label, whole_seconds_between
 from seatsense.operators.bookings import dedupe_bookings
+from seatsense.operators.sequences import next_in_group
 
 DELETE = "DELETE"
 # A change that arrives more than this many seconds after it happened is late.
@@ -104,16 +105,14 @@ def unknown_slot_updates(slots: DataFrame, updates: DataFrame) -> DataFrame:
 def reservation_status_history(changes: DataFrame) -> DataFrame:
     """Validity intervals of each booking's status and size (slowly changing history).
 
-    A window per booking orders its changes; a booking has few changes, so
-    every window partition is small. Copies of a change share its booking, so
-    the changes are hash-partitioned by booking once and both the
-    deduplication and the window run on that partitioning (one shuffle).
+    Each change's successor is found after range-partitioning the log on
+    (booking, changed_at, change_id), so even a booking with a large share of
+    all changes is spread over many tasks; repeated deliveries sort next to
+    their original and are dropped there (see :mod:`seatsense.operators.sequences`).
     """
-    d = changes.repartition("reservation_id").dropDuplicates(["reservation_id", "change_id"])
-    w = Window.partitionBy("reservation_id").orderBy("changed_at", "change_id")
-    nxt = F.lead("changed_at").over(w)
-    return (d.withColumn("valid_to", nxt)
-            .where(~is_delete(F.col("op")))
+    d = next_in_group(changes, "reservation_id", ["changed_at", "change_id"], "changed_at", "valid_to",
+                      drop_repeats_of="change_id")
+    return (d.where(~is_delete(F.col("op")))
             .select("change_id", "reservation_id", "status", "party_size",
                     F.col("changed_at").alias("valid_from"), "valid_to",
                     F.col("valid_to").isNull().alias("is_current")))

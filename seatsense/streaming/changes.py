@@ -14,11 +14,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seatsense.functions.labels import status_is
+from seatsense.operators.sequences import max_before
 from seatsense.plans import incremental
 from seatsense.plans.incremental import VersionedState
 from seatsense.sources.schemas import RESERVATION_CHANGES, SLOT_UPDATES
@@ -155,8 +156,9 @@ def hourly_change_counts_handler(state: VersionedState, late_limit: dt.timedelta
     before the latest ``changed_at`` of changes received strictly earlier
     (arrival order: ``ingested_at``, then ``change_id``). The running maximum
     is carried between micro-batches in the state; inside a micro-batch it is
-    an ordered window over that batch only. A window is marked emitted once
-    its end passes ``latest - late_limit``: no later change can reach it.
+    computed over range partitions of the batch (no single task orders the
+    whole batch). A window is marked emitted once its end passes
+    ``latest - late_limit``: no later change can reach it.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = state.spark
@@ -166,12 +168,10 @@ def hourly_change_counts_handler(state: VersionedState, late_limit: dt.timedelta
         counts = state.read(latest, "counts", COUNTS) if latest is not None else spark.createDataFrame([], COUNTS)
         carried = (state.read(latest, "high_water", HIGH_WATER).first() if latest is not None else None)
         carried_max = carried[0] if carried is not None else None
-        order = Window.orderBy("ingested_at", "change_id").rowsBetween(Window.unboundedPreceding, -1)
-        seen_before = F.max("changed_at").over(order)
-        if carried_max is not None:
-            seen_before = F.greatest(F.coalesce(seen_before, F.lit(carried_max)), F.lit(carried_max))
         limit_sec = int(late_limit.total_seconds())
-        ranked = batch.withColumn("_seen", seen_before)
+        ranked = max_before(batch, ["ingested_at", "change_id"], "changed_at", "_seen")
+        if carried_max is not None:
+            ranked = ranked.withColumn("_seen", F.greatest(F.col("_seen"), F.lit(carried_max)))
         kept = ranked.where(F.col("_seen").isNull()
                             | (F.col("changed_at") >= F.col("_seen") - F.expr(f"INTERVAL {limit_sec} SECONDS")))
         fresh = (kept.groupBy(F.date_trunc("hour", "changed_at").cast("timestamp_ntz").alias("window_start"), "op")

@@ -78,9 +78,11 @@ def test_shares_read_their_table_once(spark, folder):
     assert "FileScan parquet" not in _plan(bookings.party_size_distribution(res))
 
 
-def test_status_history_shuffles_once(spark, folder, static_plans):
+def test_status_history_never_groups_a_whole_booking(spark, folder, static_plans):
     plan = _plan(changes.reservation_status_history(read_table(spark, folder, "reservation_changes")))
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    # Windows run per (range partition, booking), never per booking alone.
+    assert "hashpartitioning(reservation_id" not in plan
+    assert "hashpartitioning(_pid" in plan
 
 
 def test_merge_joins_on_aggregation_partitioning(spark, folder, static_plans):
