@@ -91,7 +91,7 @@ def test_frequent_age_labels_bounds(spark, folder):
 
 
 def test_frequent_labels_with_few_counters(spark):
-    # More distinct labels than counters forces the summary to discard and under-count.
+    # Made-up labels: more distinct labels than counters forces the summary to discard and under-count.
     rows = [(f"label{i % 50}",) for i in range(5000)] + [("big",)] * 3000
     df = spark.createDataFrame(rows, "age_group string").repartition(4)
     got = {r["age_group"]: r["users"] for r in

@@ -21,6 +21,7 @@ def T(h, m, s=0):
     return dt.datetime(2023, 12, 25, h, m, s)
 
 
+# Made-up slots, bookings and users, each row chosen to hit one rule of the report.
 SLOT_ROWS = [
     (1, 1, D(2024, 1, 1), "18:00:00", 10, 0, "SOLD_OUT", T(9, 0), T(13, 30), None),
     (2, 1, D(2024, 1, 2), "18:00:00", 40, 30, "AVAILABLE", T(9, 0), T(9, 10), None),

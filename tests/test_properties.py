@@ -43,6 +43,7 @@ def _gender(text):
 
 
 def _random_labels(n, seed):
+    """Made-up labels: random mixes of digits, spaces, letters and Korean in several scripts."""
     rnd = random.Random(seed)
     out = [None]
     for _ in range(n):
