@@ -15,10 +15,10 @@ from seatsense.operators import bookings, demand
 from seatsense.sources.tables import read_table
 
 # Characters with the Unicode White_Space property.
-WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0 " + "".join(chr(c) for c in range(0x2000, 0x200B)) + \
-    "    　"
-PIECES = ["0", "1", "2", "5", "9", "０", "２", "٣", "٠", "대", "s", "S", "+", "-", " ", "\t", "　",
-          "\xa0", "m", "M", "f", "F", "ale", "emale", "남", "여", "성", "Ｍ", "ß", "x", "😀", "", "ı"]
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
+PIECES = ["0", "1", "2", "5", "9", "０", "２", "٣", "٠", "대", "s", "S", "+", "-", " ", "\t", "\u3000",
+          "\xa0", "\u2003", "\u1680", "\u205f", "m", "M", "f", "F", "ale", "emale", "남", "여", "성", "Ｍ", "ß", "x", "😀", "", "ı"]
 
 
 def _age(text):
