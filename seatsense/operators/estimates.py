@@ -83,20 +83,26 @@ def sampled_time_slot_preference(slots: DataFrame, fraction: float = 0.01, seed:
     return time_slot_preference(slots.sample(withReplacement=False, fraction=fraction, seed=seed))
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """One partition's Misra-Gries summary of column ``v``, plus its row count (label NULL, is_total)."""
-    counts: dict[str, int] = {}
-    total = 0
-    for batch in batches:
-        total += len(batch)
-        vc = batch["v"].dropna().value_counts()
-        for label, c in vc.items():
-            counts[label] = counts.get(label, 0) + int(c)
-        if len(counts) > k:
-            cut = sorted(counts.values(), reverse=True)[k]
-            counts = {lab: c - cut for lab, c in counts.items() if c > cut}
-    rows = [(lab, c, False) for lab, c in counts.items()] + [(None, total, True)]
-    yield pd.DataFrame(rows, columns=["v", "n", "is_total"])
+def misra_gries_summarizer(k: int):
+    """A ``mapInPandas`` function: one partition's Misra-Gries summary of column ``v`` and its row count.
+
+    Returns rows (label, count, False) for at most ``k`` labels and one row
+    (NULL, rows in the partition, True). The function is built here, with no
+    reference to this package, so executors can run it without installing it.
+    """
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict[str, int] = {}
+        total = 0
+        for batch in batches:
+            total += len(batch)
+            for label, c in batch["v"].dropna().value_counts().items():
+                counts[label] = counts.get(label, 0) + int(c)
+            if len(counts) > k:
+                cut = sorted(counts.values(), reverse=True)[k]
+                counts = {lab: c - cut for lab, c in counts.items() if c > cut}
+        rows = [(lab, c, False) for lab, c in counts.items()] + [(None, total, True)]
+        yield pd.DataFrame(rows, columns=["v", "n", "is_total"])
+    return summarize
 
 
 def approx_frequent_age_labels(users: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
@@ -109,7 +115,7 @@ def approx_frequent_age_labels(users: DataFrame, share: float = 0.01, counters:
     or above ``share`` is found and none below ``share - 0.1%`` is.
     """
     summaries = users.select(F.col("age_group").alias("v")).mapInPandas(
-        lambda it: _misra_gries(it, counters), "v string, n long, is_total boolean")
+        misra_gries_summarizer(counters), "v string, n long, is_total boolean")
     merged = summaries.groupBy("v", "is_total").agg(F.sum("n").alias("n"))
     total = merged.where("is_total").agg(F.sum("n").alias("_all"))
     threshold = F.col("_all") * F.lit(share - 1.0 / (counters + 1))
