@@ -104,3 +104,10 @@ def test_sample_is_repeatable(spark, folder):
     a = estimates.sampled_time_slot_preference(slots, 0.2, seed=7).collect()
     b = estimates.sampled_time_slot_preference(slots, 0.2, seed=7).collect()
     assert a == b and len(a) > 0
+
+
+def test_partition_summary_ships_without_the_package():
+    from pyspark import cloudpickle
+    payload = cloudpickle.dumps(estimates.misra_gries_summarizer(10))
+    # The code travels by value: no module of this package has to be imported to load it.
+    assert b"seatsense.operators" not in payload and b"seatsense.functions" not in payload
