@@ -106,8 +106,21 @@ def test_sample_is_repeatable(spark, folder):
     assert a == b and len(a) > 0
 
 
-def test_partition_summary_ships_without_the_package():
+def test_partition_summary_ships_without_the_package(scratch):
+    import subprocess
+    import sys
+
     from pyspark import cloudpickle
-    payload = cloudpickle.dumps(estimates.misra_gries_summarizer(10))
-    # The code travels by value: no module of this package has to be imported to load it.
-    assert b"seatsense.operators" not in payload and b"seatsense.functions" not in payload
+    path = os.path.join(scratch, "summary.pkl")
+    with open(path, "wb") as f:
+        f.write(cloudpickle.dumps(estimates.misra_gries_summarizer(10)))
+    # Load and run it where this package cannot be imported, as a fresh executor would.
+    code = ("import pickle, sys, pandas as pd; sys.modules.pop('seatsense', None); "
+            "f = pickle.load(open(sys.argv[1], 'rb')); "
+            "out = next(f(iter([pd.DataFrame({'v': ['a', 'a', None, 'b']})]))); "
+            "print(sorted(map(tuple, out.fillna('-').values.tolist())))")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    result = subprocess.run([sys.executable, "-c", code, path], cwd=scratch, env=env,
+                            capture_output=True, text=True, timeout=120)
+    assert result.returncode == 0, result.stderr
+    assert "('a', 2, False)" in result.stdout and "('-', 4, True)" in result.stdout
