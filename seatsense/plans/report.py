@@ -81,11 +81,15 @@ def user_partials(users: DataFrame, by: list[str] = ()) -> DataFrame:
 
 # Sections from partials -----------------------------------------------------------------------
 
+def _nested(sort_keys: list[Column], fields: list[Column]) -> Column:
+    """Aggregate expression: the group's rows as one array ordered by ``sort_keys``."""
+    packed = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(sort_keys)], F.struct(*fields).alias("row"))
+    return F.transform(F.sort_array(F.collect_list(packed)), lambda x: x["row"])
+
+
 def _nest(rows: DataFrame, by: list[str], sort_keys: list[Column], fields: list[Column], name: str) -> DataFrame:
     """Rows of a small aggregated frame as one ordered array per ``by`` group."""
-    packed = F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(sort_keys)], F.struct(*fields).alias("row"))
-    return (rows.groupBy(*by)
-            .agg(F.transform(F.sort_array(F.collect_list(packed)), lambda x: x["row"]).alias(name)))
+    return rows.groupBy(*by).agg(_nested(sort_keys, fields).alias(name))
 
 
 def _assemble(groups: DataFrame, parts: list[DataFrame], by: list[str]) -> DataFrame:
@@ -135,7 +139,12 @@ def _merged_shares(up: DataFrame, by: list[str], key: str, spelling: str, standa
 
 
 def customer_parts(up: DataFrame, bp: DataFrame, by: list[str] = ()) -> list[DataFrame]:
-    """Per-group frames of the customer report's pieces (arrays, mean, summary inputs)."""
+    """Per-group frames of the customer report: each section's array and its summary inputs.
+
+    Each section is one aggregation that yields both its ordered array and
+    what the summary sentence needs from it (leading age label, female and
+    male shares, most common party size).
+    """
     age_rows = _merged_shares(up, by, "age_key", "age_spelling", normalize_age_label, "age_group")
     gender_rows = _merged_shares(up, by, "gender_key", "gender_spelling", normalize_gender_label, "gender")
     counts = bp.groupBy(*by, "party_size").agg(F.sum("bookings").alias("count"))
@@ -145,24 +154,24 @@ def customer_parts(up: DataFrame, bp: DataFrame, by: list[str] = ()) -> list[Dat
         F.col("party_size").isNull().alias("_null"),
         F.col("count").cast("bigint").alias("count"),
         percent_of(F.col("count"), F.col("_total")).alias("ratio"))
-    age = _nest(age_rows, by, [F.col("age_group")], [F.col("age_group"), F.col("ratio")], "age_group")
-    gender = _nest(gender_rows, by, [F.col("gender")], [F.col("gender"), F.col("ratio")], "gender")
-    party = _nest(party_keyed, by, [F.col("_neg"), F.col("party_size"), F.col("_null")],
-                  [F.col("party_size"), F.col("count"), F.col("ratio")], "party_size_distribution")
-    avg = bp.groupBy(*by).agg(
-        exact_ratio_rounded(F.sum("visitors"),
-                            F.sum(F.when(F.col("party_size").isNotNull(), F.col("bookings")))).alias("_avg"))
-    top = age_rows.groupBy(*by).agg(F.min(F.struct((-F.col("ratio")).alias("neg"),
-                                                   F.col("age_group").alias("label"))).alias("_top"))
 
     def share(label: str) -> Column:
         return F.max(F.when(F.col("gender") == label, F.col("ratio")))
-    pivot = gender_rows.groupBy(*by).agg(share(FEMALE_LABEL).alias("_female"), share(MALE_LABEL).alias("_male"))
-    best = counts.groupBy(*by).agg(F.min(F.struct(
-        (-F.col("count")).alias("neg_count"),
-        F.coalesce(F.col("party_size"), F.lit(0)).alias("size"),
-        F.col("party_size").isNull().alias("was_null"))).alias("_best"))
-    return [age, gender, party, avg, top, pivot, best]
+    age = age_rows.groupBy(*by).agg(
+        _nested([F.col("age_group")], [F.col("age_group"), F.col("ratio")]).alias("age_group"),
+        F.min(F.struct((-F.col("ratio")).alias("neg"), F.col("age_group").alias("label"))).alias("_top"))
+    gender = gender_rows.groupBy(*by).agg(
+        _nested([F.col("gender")], [F.col("gender"), F.col("ratio")]).alias("gender"),
+        share(FEMALE_LABEL).alias("_female"), share(MALE_LABEL).alias("_male"))
+    party = party_keyed.groupBy(*by).agg(
+        _nested([F.col("_neg"), F.col("party_size"), F.col("_null")],
+                [F.col("party_size"), F.col("count"), F.col("ratio")]).alias("party_size_distribution"),
+        F.min(F.struct(F.col("_neg").alias("neg_count"), F.col("party_size").alias("size"),
+                       F.col("_null").alias("was_null"))).alias("_best"))
+    avg = bp.groupBy(*by).agg(
+        exact_ratio_rounded(F.sum("visitors"),
+                            F.sum(F.when(F.col("party_size").isNotNull(), F.col("bookings")))).alias("_avg"))
+    return [age, gender, party, avg]
 
 
 def _empty(type_ddl: str) -> Column:
