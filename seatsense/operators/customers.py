@@ -185,3 +185,24 @@ def visitor_age_distribution(reservations: DataFrame, users: DataFrame) -> DataF
                     F.col("visitors").cast("bigint").alias("visitors"),
                     percent_of(F.col("bookings"), F.col("_total")).alias("ratio"))
             .orderBy("age_label"))
+
+
+def visitor_channel_distribution(reservations: DataFrame, users: DataFrame) -> DataFrame:
+    """Share of successful bookings by the booker's sign-up channel ('None' when unknown).
+
+    Same shape as :func:`visitor_age_distribution`: bookings are reduced to one
+    row per user before the join, so the walk-in account is not a hot key.
+    Channels are compared as stored (trimmed of white space, upper-cased).
+    """
+    ok = bookings.filter_successful_bookings(reservations)
+    per_user = ok.groupBy("user_id").agg(F.count(F.lit(1)).alias("bookings"),
+                                         F.sum(F.col("party_size").cast("long")).alias("visitors"))
+    channel = F.upper(strip_unicode(F.col("signup_channel")))
+    joined = per_user.join(users.select("user_id", channel.alias("_channel")), "user_id", "left")
+    grouped = (joined.groupBy(F.coalesce(F.col("_channel"), F.lit("None")).alias("channel"))
+               .agg(F.sum("bookings").alias("bookings"), F.sum("visitors").alias("visitors")))
+    return (bookings.attach_total(grouped, "bookings")
+            .select("channel", F.col("bookings").cast("bigint").alias("bookings"),
+                    F.col("visitors").cast("bigint").alias("visitors"),
+                    percent_of(F.col("bookings"), F.col("_total")).alias("ratio"))
+            .orderBy("channel"))

@@ -234,6 +234,14 @@ def monthly_demand(slots: DataFrame) -> DataFrame:
                     "sold_out_rate", "preference_score"))
 
 
+def venue_monthly_demand(slots: DataFrame) -> DataFrame:
+    """Demand trend of every venue: slot count and demand measures per (venue, month of slot date)."""
+    keyed = slots.withColumn("month", F.date_format("reservation_date", "yyyy-MM"))
+    return (demand_by(keyed, ["venue_id", "month"])
+            .orderBy("venue_id", F.col("month").asc_nulls_first())
+            .select("venue_id", "month", "slots", "avg_occupancy", "sold_out_rate", "preference_score"))
+
+
 def _ordered_array(rows: DataFrame, group: str, sort_keys: list[str], fields: list[str]) -> DataFrame:
     """Nest rows into one ordered array per ``group`` value (rows are already aggregated)."""
     packed = F.struct(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(sort_keys)],

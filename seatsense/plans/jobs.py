@@ -278,6 +278,18 @@ def age_gender_cross_share_job(spark: SparkSession, source_dir: str) -> DataFram
     return customers.age_gender_cross_share(_users(spark, source_dir, USER_COLUMNS))
 
 
+def visitor_channel_distribution_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of successful bookings by the booker's sign-up channel."""
+    return customers.visitor_channel_distribution(
+        _bookings(spark, source_dir, ["user_id", "party_size", "status"]),
+        _users(spark, source_dir, ["user_id", "signup_channel"]))
+
+
+def venue_monthly_demand_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demand per venue and month."""
+    return demand.venue_monthly_demand(_slots(spark, source_dir))
+
+
 def visitor_age_distribution_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of successful bookings by the booker's age label."""
     return customers.visitor_age_distribution(
