@@ -32,25 +32,31 @@ def local_session(app_name: str = "seatsense", cores: int | str = "*",
     )
 
 
+_LOCAL_WORK: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables, checkpoints and stream state.
 
     It is the session's ``spark.checkpoint.dir``. On a cluster that setting must
     name storage every executor can reach, so a missing value is an error there.
     A local-mode session is a single machine: when the setting is unset a fresh
-    temporary folder is created, registered as the checkpoint folder and used.
+    temporary folder is created once per application, used as the RDD
+    checkpoint folder too, and returned from then on.
     """
-    conf = spark.sparkContext.getConf()
-    path = spark.conf.get(CHECKPOINT_KEY, None) or conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if path:
         return path.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; set it to a folder all executors share")
-    path = tempfile.mkdtemp(prefix="seatsense-")
-    spark.conf.set(CHECKPOINT_KEY, path)
-    spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
-    return path
+    app = sc.applicationId
+    if app not in _LOCAL_WORK:
+        _LOCAL_WORK[app] = tempfile.mkdtemp(prefix="seatsense-")
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(os.path.join(_LOCAL_WORK[app], "rdd-checkpoints"))
+    return _LOCAL_WORK[app]
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
