@@ -45,14 +45,22 @@ def read_log_stream(spark: SparkSession, folder: str, schema: T.StructType,
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-                        checkpoint: str, output_mode: str = "append") -> None:
-    """Run ``handler`` on every micro-batch available now, then stop (restartable)."""
-    query = (stream.writeStream.outputMode(output_mode)
-             .foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+                        checkpoint: str, output_mode: str = "append", every: str | None = None):
+    """Run ``handler`` on every micro-batch.
+
+    By default the query processes everything available now and stops (a
+    scheduled run; the next run resumes from the checkpoint). With ``every``
+    (such as ``"1 minute"``) it keeps running with that trigger interval and
+    the started query is returned without waiting.
+    """
+    writer = (stream.writeStream.outputMode(output_mode)
+              .foreachBatch(handler)
+              .option("checkpointLocation", checkpoint))
+    if every is not None:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 def _booking_handler(state: VersionedState, base: DataFrame,
@@ -70,16 +78,17 @@ def _booking_handler(state: VersionedState, base: DataFrame,
 
 
 def stream_booking_changes(spark: SparkSession, changes: DataFrame, reservations: DataFrame,
-                           root: str, checkpoint: str) -> VersionedState:
+                           root: str, checkpoint: str, every: str | None = None) -> VersionedState:
     """Apply the booking change stream to the booking table state under ``root``.
 
     The export is snapshotted once into the state folder; read the merged
-    table with :func:`incremental.current_bookings` and monthly visitors with
-    :func:`incremental.current_monthly_visitors`.
+    table with :func:`merged_bookings` and monthly visitors with
+    :func:`incremental.current_monthly_visitors`. ``every`` keeps the query
+    running (see :func:`run_until_caught_up`).
     """
     state = VersionedState(spark, root)
     base = state.snapshot_once("base", incremental.booking_base(reservations))
-    run_until_caught_up(changes, _booking_handler(state, base), checkpoint)
+    run_until_caught_up(changes, _booking_handler(state, base), checkpoint, every=every)
     return state
 
 
@@ -90,7 +99,7 @@ def merged_bookings(state: VersionedState) -> DataFrame:
 
 
 def stream_slot_updates(spark: SparkSession, updates: DataFrame, slots: DataFrame,
-                        root: str, checkpoint: str) -> VersionedState:
+                        root: str, checkpoint: str, every: str | None = None) -> VersionedState:
     """Apply the slot update stream to the slot table state; quarantine unknown slots' updates."""
     state = VersionedState(spark, root)
     slot_ids = state.snapshot_once("slot_ids", slots.select("slot_id").distinct())
@@ -103,7 +112,7 @@ def stream_slot_updates(spark: SparkSession, updates: DataFrame, slots: DataFram
         attempt = incremental.apply_slot_batch(state, slot_ids, batch, batch_id, latest)
         state.commit(batch_id, newest, attempt)
 
-    run_until_caught_up(updates, handle, checkpoint)
+    run_until_caught_up(updates, handle, checkpoint, every=every)
     return state
 
 
