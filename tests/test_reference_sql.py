@@ -14,7 +14,9 @@ from seatsense.operators.reference_sql import reference_queries
 from seatsense.plans import jobs
 
 TABLES = ["reservation_slots", "reservations", "users", "reservation_changes", "slot_updates"]
-STATEMENTS = reference_queries()
+# Statements of queries that run as library jobs; the stream queries need their input fed as files
+# and are compared in their own tests.
+STATEMENTS = {name: sql for name, sql in reference_queries().items() if hasattr(jobs, f"{name}_job")}
 
 # Queries whose output order is part of their result.
 ORDERED = {"time_slot_preference", "weekday_preference", "party_size_distribution", "monthly_visitors",
