@@ -44,10 +44,10 @@ def mark_repeated_lines(docs: DataFrame, min_documents: int = 2, min_chars: int
     holders; rows that share a ``doc_id`` count as one holder.
     """
     keys = stored(_line_keys(docs, min_chars), "line-keys")
-    repeated = (keys.groupBy("h1", "h2")
-                .agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("keeper"))
-                .where(F.col("documents") >= min_documents)
-                .select("h1", "h2", "keeper"))
+    repeated = stored(keys.groupBy("h1", "h2")
+                      .agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("keeper"))
+                      .where(F.col("documents") >= min_documents)
+                      .select("h1", "h2", "keeper"), "repeated-lines")
     dropped = (keys.join(repeated, ["h1", "h2"])
                .where(F.col("doc_id") != F.col("keeper"))
                .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("of_text"))

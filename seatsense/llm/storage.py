@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, for jobs whose tasks run its Python code."""
+    app = spark.sparkContext.applicationId
+    if app not in _shipped:
+        root = Path(__file__).resolve().parents[2]
+        archive = shutil.make_archive(f"{tempfile.mkdtemp()}/seatsense", "zip", root, Path(__file__).resolve().parents[1].name)
+        spark.sparkContext.addPyFile(archive)
+        _shipped.add(app)
+
+
 def packed(docs: DataFrame) -> Column:
     """All columns of ``docs`` as one struct, so added columns never clash with theirs."""
     return F.struct(*[docs[f"`{c}`"] for c in docs.columns])
