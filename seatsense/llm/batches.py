@@ -103,3 +103,13 @@ def per_document(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(marks) + 1, np.int64)
     np.cumsum(marks, out=sums[1:])
     return sums[offsets[1:]] - sums[offsets[:-1]]
+
+
+def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key whether it occurs twice or more, and whether it is not the first of its kind."""
+    order = np.argsort(keys, kind="stable")
+    same = np.zeros(len(keys) + 1, bool)
+    same[1:-1] = keys[order][1:] == keys[order][:-1]
+    twice, later = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+    twice[order], later[order] = same[:-1] | same[1:], same[:-1]
+    return twice, later

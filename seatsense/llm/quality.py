@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatsense.llm.batches import Words, mixed, per_document, slices
+from seatsense.llm.batches import Words, mixed, per_document, repeated, slices
 from seatsense.llm.storage import read_corpus, ship_package, stored
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_letters")
@@ -37,16 +37,6 @@ CUTOFF = 36.0
 FLOORS = {"length": 0.8, "word": 0.5, "symbols": 0.12, "lines": 0.12, "repeats": 0.12, "upper": 0.08}
 
 
-def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each key whether it occurs twice or more, and whether it is not the first of its kind."""
-    order = np.argsort(keys, kind="stable")
-    same = np.zeros(len(keys) + 1, bool)
-    same[1:-1] = keys[order][1:] == keys[order][:-1]
-    twice, later = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
-    twice[order], later[order] = same[:-1] | same[1:], same[:-1]
-    return twice, later
-
-
 def text_statistics(raw: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     """The counts named in STATISTICS for one slice of documents."""
     words = Words(raw, offsets, lower=False)
@@ -66,10 +56,10 @@ def text_statistics(raw: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarra
     with_word = np.searchsorted(words.start, line_end) > np.searchsorted(words.start, line_start)
     line_start, line_end = line_start[with_word], line_end[with_word]
     line_doc = np.searchsorted(offsets, line_start, "right") - 1
-    _, later = _repeated(words.stretch(line_start, line_end) ^ salt[line_doc])
+    _, later = repeated(words.stretch(line_start, line_end) ^ salt[line_doc])
 
     first, window = words.windows(3)
-    twice, _ = _repeated(window ^ salt[words.doc[first]])
+    twice, _ = repeated(window ^ salt[words.doc[first]])
     marked = np.zeros(len(words.start), bool)
     for i in range(3):
         marked[first[twice] + i] = True
