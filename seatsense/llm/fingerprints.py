@@ -141,7 +141,9 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     ``doc_id`` the least text serves as the next document; rows without ``doc_id`` have no next
     document, so their edited version is just cut and ``near_next`` is NULL.
     """
-    rows = docs.select("doc_id", text_or_empty(docs["text"]).alias("text"))
+    every = docs.select("doc_id", text_or_empty(docs["text"]).alias("text"))
+    # Both uses of the texts below read the same shuffled copy, as long as they are filtered alike.
+    rows = every.where(F.col("doc_id").isNotNull())
     links = next_documents(rows).select(F.col("next_id").alias("donor"), F.col("doc_id").alias("for_id"),
                                         F.floor(F.col("n_chars") / 2).cast("int").alias("need"))
     donors = (rows.join(links, F.col("doc_id") == F.col("donor"))
@@ -151,7 +153,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - half).cast("int")),
                       F.coalesce(F.substring("next.piece", F.lit(1), half), F.lit("")))
-    versions = (rows.join(donors, F.col("doc_id") == F.col("for_id"), "left")
+    alone = every.where(F.col("doc_id").isNull()).withColumn("next", F.lit(None).cast(donors.schema["next"].dataType))
+    versions = (rows.join(donors, F.col("doc_id") == F.col("for_id")).drop("for_id").unionByName(alone)
                 .withColumn("n_chars", F.length("text").cast("long")).withColumn("edited", edited)
                 .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), paragraphs(F.col("text")).alias("own"),
                         paragraphs(F.col("edited")).alias("changed"), F.col("next.digests").alias("following")))
