@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatsense.llm.batches import Words, mixed, repeated, slices
@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 #: Cells of the table of block frequencies; its size doesn't depend on the data.
 CELLS = 1 << 20
 #: 64-bit words of the short sketch that narrows candidates.
-SKETCH = 8
+SKETCH = 32
 #: Sets from this size on are sketched in blocks; in smaller ones each shingle is a block of its own.
 BLOCKED = 64
 #: Up to so many ids (16 MB) are broadcast to pick documents; more are joined by shuffle.
@@ -151,42 +151,59 @@ def _block_rows(rows: DataFrame, frequency: np.ndarray) -> DataFrame:
     return rows.mapInArrow(run, "id long, block long")
 
 
-def _set_rows(rows: DataFrame) -> DataFrame:
-    """``id`` and ``shingles`` (all hashes) of every document."""
+def common_shingles(left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Set sizes of both texts of each row, and the size of their intersection."""
+    keys, sizes = [], []
+    for texts in (left, right):
+        size = np.zeros(len(texts), np.int64)
+        for first, raw, offsets in slices(texts):
+            doc, shingle, n = shingle_sets(raw, offsets)
+            size[first:first + len(n)] = n
+            keys.append((first + doc, shingle))
+        sizes.append(size)
+    row, shingle = (np.concatenate(x) for x in zip(*keys))
+    _, later = repeated(shingle ^ mixed(row.astype(np.uint64)))
+    return *sizes, np.bincount(row[later], minlength=len(left))
+
+
+def _similar_texts(pairs: DataFrame) -> DataFrame:
+    """Those rows of ``a``, ``b``, ``text_a``, ``text_b`` whose shingle sets are similar, as ``a`` and ``b``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, raw, offsets in slices(batch.column(1)):
-                _, shingle, sizes = shingle_sets(raw, offsets)
-                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(shingle.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sizes)), lists], ["id", "shingles"])
+            for first in range(0, batch.num_rows, 256):
+                part = batch.slice(first, 256)
+                a, b, common = common_shingles(part.column(2), part.column(3))
+                yield part.select([0, 1]).filter(pa.array(_similar(common, a, b)))
 
-    return rows.mapInArrow(run, "id long, shingles array<long>")
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def _similar(common: Column, a: Column, b: Column) -> Column:
+def _similar(common, a, b):
+    """Whether the Jaccard similarity is at least 0.75, for columns and arrays alike."""
     return 100 * common >= 75 * (a + b - common)
 
 
-def _verified(pairs: DataFrame, rows: DataFrame, about: DataFrame) -> DataFrame:
-    """Those of the candidate pairs (``a``, ``b``) whose sets are similar.
+def _verified(pairs: DataFrame, rows: DataFrame, about: DataFrame, first_only: bool = False) -> DataFrame:
+    """Those of the candidate pairs (``a``, ``b``) whose sets are similar; with ``first_only`` one candidate for each ``b``.
 
     Equal sets are known from their hashes. Pairs too different in size or sketch are dropped, and
-    only for what is left are the sets themselves brought together.
+    only for what is left are the texts brought together.
     """
     side = {x: about.select(*[F.col(c).alias(f"{c}_{x}") for c in about.columns]) for x in "ab"}
     known = pairs.join(side["a"], F.col("a") == F.col("id_a")).join(side["b"], F.col("b") == F.col("id_b"))
     equal = (F.col("n_a") == F.col("n_b")) & (F.col("h1_a") == F.col("h1_b")) & (F.col("h2_a") == F.col("h2_b"))
     apart = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH)), F.lit(0))
     possible = _similar(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b")) & (7 * apart <= F.col("n_a") + F.col("n_b"))
-    known = stored(known.where(equal | possible).select("a", "b", equal.alias("equal")).distinct(), "candidates")
+    known = known.where(equal | possible).select("a", "b", equal.alias("equal"))
+    if first_only:
+        known = known.groupBy("b").agg(F.min(F.struct(~F.col("equal"), "a", "equal")).alias("best")).select("best.a", "b", "best.equal")
+    known = stored(known.distinct(), "candidates")
     open_pairs = known.where(~F.col("equal")).select("a", "b")
     ids = stored(open_pairs.select(F.col("a").alias("wanted")).union(open_pairs.select("b")).distinct(), "candidate-ids")
     wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = stored(_set_rows(rows.join(wanted, F.col("id") == F.col("wanted"), "left_semi")), "shingle-sets")
-    one, other = (sets.select(F.col("id").alias(f"id_{x}"), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    checked = (open_pairs.join(one, F.col("a") == F.col("id_a")).join(other, F.col("b") == F.col("id_b"))
-               .where(_similar(common, F.size("set_a"), F.size("set_b"))).select("a", "b"))
+    texts = rows.join(wanted, F.col("id") == F.col("wanted"), "left_semi")
+    one, other = (texts.select(F.col("id").alias(f"id_{x}"), F.col("text").alias(f"text_{x}")) for x in "ab")
+    checked = _similar_texts(open_pairs.join(one, F.col("a") == F.col("id_a")).join(other, F.col("b") == F.col("id_b")))
     return stored(known.where("equal").select("a", "b").union(checked), "links")
 
 
@@ -204,26 +221,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     about = found.where(F.col("chunk").isNull()).drop("chunk", "counts")
     frequency = summed_table(found.where(F.col("chunk").isNotNull()).select("chunk", "counts"), CELLS)
     rows = rows.where(F.col("id").isNotNull())
-    about_known = about.where(F.col("id").isNotNull())
     in_block = Window.partitionBy("block")
     blocks = stored(_block_rows(rows, frequency).withColumn("least", F.min("id").over(in_block)).withColumn("most", F.max("id").over(in_block))
                     .where(F.col("least") < F.col("most")), "shared-blocks")
-
+    sharing = blocks.select(F.col("id").alias("shares")).distinct()
+    about_known = stored(about.join(sharing, F.col("id") == F.col("shares"), "left_semi"), "sharing-summaries")
     links = _verified(blocks.where(F.col("id") != F.col("least")).select(F.col("least").alias("a"), F.col("id").alias("b")).distinct(),
-                      rows, about_known)
+                      rows, about_known, first_only=True)
     for last in (False, True):
         groups = components(links)
-        named = (blocks.join(groups.withColumnRenamed("id", "member"), F.col("id") == F.col("member"), "left")
-                 .select("block", "id", "most", F.coalesce("component", "id").alias("component")))
-        span = named.groupBy("block").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where(F.col("lo") < F.col("hi"))
-        apart = stored(named.join(span.select(F.col("block").alias("b_")), F.col("block") == F.col("b_"), "left_semi"), "blocks-apart")
+        blocks = (blocks.select("block", "id", "most").join(groups.withColumnRenamed("id", "member"), F.col("id") == F.col("member"), "left")
+                  .select("block", "id", "most", F.coalesce("component", "id").alias("component")))
+        # Blocks whose documents are all in one component have nothing left to find.
+        blocks = stored(blocks.withColumn("lo", F.min("component").over(in_block)).withColumn("hi", F.max("component").over(in_block))
+                        .where(F.col("lo") < F.col("hi")).drop("lo", "hi"), "blocks-apart")
         if last:
-            x = apart.select("block", F.col("id").alias("a"), F.col("component").alias("ca"))
-            y = apart.select(F.col("block").alias("b_"), F.col("id").alias("b"), F.col("component").alias("cb"))
+            x = blocks.select("block", F.col("id").alias("a"), F.col("component").alias("ca"))
+            y = blocks.select(F.col("block").alias("b_"), F.col("id").alias("b"), F.col("component").alias("cb"))
             pairs = x.join(y, (F.col("block") == F.col("b_")) & (F.col("ca") < F.col("cb"))).select("a", "b")
         else:
-            pairs = apart.where(F.col("id") != F.col("most")).select(F.col("id").alias("a"), F.col("most").alias("b"))
-        links = links.union(_verified(pairs.distinct(), rows, about_known))
+            pairs = blocks.where(F.col("id") != F.col("most")).select(F.col("id").alias("a"), F.col("most").alias("b"))
+        links = links.union(_verified(pairs.distinct(), rows, about_known, first_only=not last))
     groups = components(links).withColumnRenamed("id", "member")
     return (about.join(groups, F.col("id") == F.col("member"), "left")
             .select("id", "n", F.coalesce("component", "id").alias("component")))
