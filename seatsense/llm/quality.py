@@ -34,7 +34,7 @@ GROUP_DOCUMENTS = 200
 CUTOFF = 36.0
 #: Least standard deviation of each statistic, so that a rare harmless trait
 #: (one licence line, a few symbols) is no outlier where most documents have none.
-FLOORS = {"length": 0.8, "word": 0.5, "symbols": 0.12, "lines": 0.12, "repeats": 0.12, "upper": 0.08}
+FLOORS = {"length": 0.8, "word": 0.5, "symbols": 0.08, "lines": 0.12, "repeats": 0.12, "upper": 0.08}
 
 
 def text_statistics(raw: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
