@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ WEEKDAY_LABELS = ["월", "화", "수", "목", "금", "토", "일"]
 HOUR_SUFFIX = "시"
 
 
+def timestamp_literal(moment: dt.datetime) -> Column:
+    """A point in time without a zone, the same whatever zone the machine or session is in."""
+    return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def hour_label(time_text: Column) -> Column:
     """First two characters of an ``HH:mm:ss`` text plus '시'; NULL stays NULL."""
     return F.concat(F.substring(time_text, 1, 2), F.lit(HOUR_SUFFIX))

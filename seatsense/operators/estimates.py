@@ -76,11 +76,12 @@ def approx_distinct_users_by_venue(reservations: DataFrame, slots: DataFrame,
 
 
 def sampled_time_slot_preference(slots: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Demand by slot time from a Bernoulli sample of slots (each kept with probability ``fraction``).
+    """Demand by slot time from a random sample of slots (each kept with probability ``fraction``).
 
-    The same seed over the same input gives the same sample.
+    A hash of seed and ``slot_id`` decides, so the same seed gives the same slots however the files are split.
     """
-    return time_slot_preference(slots.sample(withReplacement=False, fraction=fraction, seed=seed))
+    ticket = F.pmod(F.xxhash64(F.lit(seed), "slot_id"), F.lit(1_000_000))
+    return time_slot_preference(slots.where(ticket < fraction * 1_000_000))
 
 
 def misra_gries_summarizer(k: int):

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seatsense.functions.calendar import month_label
+from seatsense.functions.calendar import month_label, timestamp_literal
 from seatsense.operators.bookings import dedupe_bookings, is_successful
 from seatsense.operators.changes import is_delete
 
@@ -253,7 +253,8 @@ def run_incremental_monthly(spark: SparkSession, reservations: DataFrame, change
                             root: str, until: dt.datetime | None = None) -> DataFrame:
     """Apply every change received after the last committed run (up to ``until``); return monthly visitors.
 
-    Progress is the ingestion watermark stored with each commit. A run that
+    Progress is the ingestion watermark stored with each commit. Changes received at that very moment
+    are read again, since more may have come with the same time; applying one twice has no effect. A run that
     stops before its commit is redone from the previous commit by the next run.
     """
     state = VersionedState(spark, root)
@@ -262,14 +263,14 @@ def run_incremental_monthly(spark: SparkSession, reservations: DataFrame, change
     mark = state.watermark(previous) if previous is not None else None
     pending = changes
     if mark is not None:
-        pending = pending.where(F.col("ingested_at") > F.lit(mark))
+        pending = pending.where(F.col("ingested_at") >= timestamp_literal(mark))
     if until is not None:
-        pending = pending.where(F.col("ingested_at") <= F.lit(until))
+        pending = pending.where(F.col("ingested_at") <= timestamp_literal(until))
     newest = pending.agg(F.max("ingested_at")).first()[0]
     if newest is None and previous is not None:
         return current_monthly_visitors(state)
     if newest is not None:
-        pending = pending.where(F.col("ingested_at") <= F.lit(newest))
+        pending = pending.where(F.col("ingested_at") <= timestamp_literal(newest))
     version = 0 if previous is None else previous + 1
     attempt = apply_booking_batch(state, base, pending, version, previous)
     state.commit(version, newest or mark, attempt)

@@ -26,7 +26,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatsense.functions.calendar import month_label, weekday_index
+from seatsense.functions.calendar import month_label, timestamp_literal, weekday_index
 from seatsense.functions.labels import (FEMALE_LABEL, MALE_LABEL, label_key, normalize_age_label,
                                         normalize_gender_label, strip_unicode)
 from seatsense.functions.rounding import exact_ratio_rounded, percent_of
@@ -220,7 +220,7 @@ def full_report(slots: DataFrame, reservations: DataFrame, users: DataFrame,
     """
     spark = slots.sparkSession
     one_row = spark.range(1).select()
-    stamp = F.date_format(F.lit(as_of).cast("timestamp_ntz"), GENERATED_AT_FORMAT)
+    stamp = F.date_format(timestamp_literal(as_of), GENERATED_AT_FORMAT)
     # Slot and booking partials are bounded by the calendar (times, weekdays,
     # months, party sizes), so they are kept in one partition; user label
     # pairs are free text and keep the default partitioning.

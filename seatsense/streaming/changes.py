@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seatsense.functions.calendar import timestamp_literal
 from seatsense.functions.labels import status_is
 from seatsense.operators.sequences import max_before
 from seatsense.plans import incremental
@@ -180,7 +181,7 @@ def hourly_change_counts_handler(state: VersionedState, late_limit: dt.timedelta
         limit_sec = int(late_limit.total_seconds())
         ranked = max_before(batch, ["ingested_at", "change_id"], "changed_at", "_seen")
         if carried_max is not None:
-            ranked = ranked.withColumn("_seen", F.greatest(F.col("_seen"), F.lit(carried_max)))
+            ranked = ranked.withColumn("_seen", F.greatest(F.col("_seen"), timestamp_literal(carried_max)))
         kept = ranked.where(F.col("_seen").isNull()
                             | (F.col("changed_at") >= F.col("_seen") - F.expr(f"INTERVAL {limit_sec} SECONDS")))
         fresh = (kept.groupBy(F.date_trunc("hour", "changed_at").cast("timestamp_ntz").alias("window_start"), "op")
@@ -192,7 +193,7 @@ def hourly_change_counts_handler(state: VersionedState, late_limit: dt.timedelta
                   .groupBy("window_start", "op").agg(F.sum("changes").alias("changes")))
         if high is not None:
             mark = high - late_limit
-            closed = (F.col("window_start") + F.expr("INTERVAL 1 HOUR")) <= F.lit(mark)
+            closed = (F.col("window_start") + F.expr("INTERVAL 1 HOUR")) <= timestamp_literal(mark)
         else:
             closed = F.lit(False)
         attempt = state.new_attempt()
