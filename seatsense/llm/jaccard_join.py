@@ -10,18 +10,19 @@ bands of set size. The order puts rare blocks first, so passages that many
 documents share don't bring unrelated ones together. Candidates are narrowed by size
 and sketch distance, and verified on the sets themselves.
 
-Groups of near copies never become all pairs: each is first compared with one
-representative per block, and only members of components that are still apart are
-compared with each other.
+Groups of near copies never become all pairs: each document is first compared with
+the closest of the first ones in its blocks, then with one random neighbour per block
+for as long as that links many. Only members of components that are still apart are then all compared with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatsense.llm.batches import Words, mixed, repeated, slices
@@ -38,6 +39,8 @@ SKETCH = 32
 BLOCKED = 64
 #: Up to so many ids (16 MB) are broadcast to pick documents; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
+#: Rounds of random neighbours go on while one links more than this share of what the first did.
+MANY = 0.1
 
 
 def shingle_sets(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -184,7 +187,7 @@ def _similar(common, a, b):
 
 
 def _verified(pairs: DataFrame, rows: DataFrame, about: DataFrame, first_only: bool = False) -> DataFrame:
-    """Those of the candidate pairs (``a``, ``b``) whose sets are similar; with ``first_only`` one candidate for each ``b``.
+    """Those of the candidate pairs (``a``, ``b``) whose sets are similar; with ``first_only`` only the closest candidate for each ``b``.
 
     Equal sets are known from their hashes. Pairs too different in size or sketch are dropped, and
     only for what is left are the texts brought together.
@@ -194,19 +197,40 @@ def _verified(pairs: DataFrame, rows: DataFrame, about: DataFrame, first_only: b
     equal = (F.col("n_a") == F.col("n_b")) & (F.col("h1_a") == F.col("h1_b")) & (F.col("h2_a") == F.col("h2_b"))
     apart = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH)), F.lit(0))
     possible = _similar(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b")) & (7 * apart <= F.col("n_a") + F.col("n_b"))
-    known = known.where(equal | possible).select("a", "b", equal.alias("equal"))
+    known = known.where(equal | possible).select("a", "b", equal.alias("equal"), *[apart.alias("apart")] * first_only)
     if first_only:
-        known = known.groupBy("b").agg(F.min(F.struct(~F.col("equal"), "a", "equal")).alias("best")).select("best.a", "b", "best.equal")
+        known = known.groupBy("b").agg(F.min(F.struct(~F.col("equal"), "apart", "a", "equal")).alias("best")).select("best.a", "b", "best.equal")
     known = stored(known.distinct(), "candidates")
     open_pairs = known.where(~F.col("equal")).select("a", "b")
     ids = stored(open_pairs.select(F.col("a").alias("wanted")).union(open_pairs.select("b")).distinct(), "candidate-ids")
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    texts = rows.join(wanted, F.col("id") == F.col("wanted"), "left_semi")
+    texts = rows.join(_broadcast_if_small(ids), F.col("id") == F.col("wanted"), "left_semi")
     one, other = (texts.select(F.col("id").alias(f"id_{x}"), F.col("text").alias(f"text_{x}")) for x in "ab")
     checked = _similar_texts(open_pairs.join(one, F.col("a") == F.col("id_a")).join(other, F.col("b") == F.col("id_b")))
     return stored(known.where("equal").select("a", "b").union(checked), "links")
 
 
+def _broadcast_if_small(ids: DataFrame) -> DataFrame:
+    """A stored table with one row per document, marked for broadcast only if it has few rows."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def _blocks_apart(blocks: DataFrame, links: DataFrame, seed: int) -> DataFrame:
+    """Blocks whose documents ``links`` leaves in several components; the others have nothing left to find.
+
+    ``near`` is the document before this one in an order of the block that ``seed`` and the block
+    shuffle, or NULL if both are in one component.
+    """
+    groups = stored(components(links).withColumnRenamed("id", "member"), "groups")
+    in_block = Window.partitionBy("block")
+    shuffled = in_block.orderBy(F.xxhash64("id", "block", F.lit(seed)))
+    placed = (blocks.select("block", "id").join(_broadcast_if_small(groups), F.col("id") == F.col("member"), "left")
+              .select("block", "id", F.coalesce("component", "id").alias("component")))
+    placed = placed.select("*", F.lag(F.struct("id", "component")).over(shuffled).alias("before"),
+                           F.min("component").over(in_block).alias("lo"), F.max("component").over(in_block).alias("hi"))
+    near = F.when(F.col("before.component") != F.col("component"), F.col("before.id"))
+    return stored(placed.where(F.col("lo") < F.col("hi")).select("block", "id", "component", near.alias("near")), "blocks-apart")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``id``, ``n`` (size of the shingle set) and ``component`` for every row of ``docs``.
 
@@ -223,25 +247,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = rows.where(F.col("id").isNotNull())
     in_block = Window.partitionBy("block")
     blocks = stored(_block_rows(rows, frequency).withColumn("least", F.min("id").over(in_block)).withColumn("most", F.max("id").over(in_block))
-                    .where(F.col("least") < F.col("most")), "shared-blocks")
+                    .where(F.col("least") < F.col("most")).drop("most"), "shared-blocks")
     sharing = blocks.select(F.col("id").alias("shares")).distinct()
     about_known = stored(about.join(sharing, F.col("id") == F.col("shares"), "left_semi"), "sharing-summaries")
-    links = _verified(blocks.where(F.col("id") != F.col("least")).select(F.col("least").alias("a"), F.col("id").alias("b")).distinct(),
-                      rows, about_known, first_only=True)
-    for last in (False, True):
-        groups = components(links)
-        blocks = (blocks.select("block", "id", "most").join(groups.withColumnRenamed("id", "member"), F.col("id") == F.col("member"), "left")
-                  .select("block", "id", "most", F.coalesce("component", "id").alias("component")))
-        # Blocks whose documents are all in one component have nothing left to find.
-        blocks = stored(blocks.withColumn("lo", F.min("component").over(in_block)).withColumn("hi", F.max("component").over(in_block))
-                        .where(F.col("lo") < F.col("hi")).drop("lo", "hi"), "blocks-apart")
-        if last:
-            x = blocks.select("block", F.col("id").alias("a"), F.col("component").alias("ca"))
-            y = blocks.select(F.col("block").alias("b_"), F.col("id").alias("b"), F.col("component").alias("cb"))
-            pairs = x.join(y, (F.col("block") == F.col("b_")) & (F.col("ca") < F.col("cb"))).select("a", "b")
-        else:
-            pairs = blocks.where(F.col("id") != F.col("most")).select(F.col("id").alias("a"), F.col("most").alias("b"))
-        links = links.union(_verified(pairs.distinct(), rows, about_known, first_only=not last))
+    new = links = _verified(blocks.where(F.col("id") != F.col("least")).select(F.col("least").alias("a"), F.col("id").alias("b")).distinct(),
+                            rows, about_known, first_only=True)
+    rounds, enough = 0, links.count() * MANY
+    while rounds == 0 or new.count() > enough:
+        rounds += 1
+        blocks = _blocks_apart(blocks, links, rounds)
+        new = _verified(blocks.where("near IS NOT NULL").select(F.col("near").alias("a"), F.col("id").alias("b")).distinct(),
+                        rows, about_known)
+        links = links.union(new)
+    blocks = _blocks_apart(blocks, links, 0)
+    # Sketches folded into two words still differ in no more places than the sets do.
+    halves = [reduce(Column.bitwiseXOR, [F.col("sketch")[i] for i in range(k, SKETCH, 2)]).alias(f"s{k}") for k in (0, 1)]
+    short = _broadcast_if_small(about_known.select(F.col("id").alias("of"), "n", *halves))
+    members = blocks.drop("near").join(short, F.col("id") == F.col("of")).drop("of")
+    x, y = (members.select([F.col(c).alias(f"{c}_{side}") for c in members.columns]) for side in "ab")
+    differ = sum(F.bit_count(F.col(f"s{k}_a").bitwiseXOR(F.col(f"s{k}_b"))) for k in (0, 1))
+    pairs = x.join(y, (F.col("block_a") == F.col("block_b")) & (F.col("component_a") < F.col("component_b"))
+                   & _similar(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b")) & (7 * differ <= F.col("n_a") + F.col("n_b")))
+    pairs = pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    links = links.union(_verified(pairs.distinct(), rows, about_known))
     groups = components(links).withColumnRenamed("id", "member")
     return (about.join(groups, F.col("id") == F.col("member"), "left")
             .select("id", "n", F.coalesce("component", "id").alias("component")))
