@@ -96,6 +96,9 @@ def test_venues_with_alike_profiles_share_a_group(spark):
     ranking = models.venue_similarity_ranking(spark.createDataFrame(rows, RESERVATION_SLOTS), k=2)
     group = {r["venue_id"]: r["group"] for r in ranking.collect()}
     assert group[1] == group[2] and group[3] == group[4] and group[1] != group[3]
+    alone = models.venue_similarity_ranking(spark.createDataFrame([r for r in rows if r[1] == 1], RESERVATION_SLOTS))
+    assert [(r["venue_id"], r["group"], r["rank"]) for r in alone.collect()] == [(1, 0, 1)]
+    assert models.venue_similarity_ranking(spark.createDataFrame([], RESERVATION_SLOTS)).count() == 0
 
 
 def test_user_table_schema_is_declared():
