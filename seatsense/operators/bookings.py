@@ -35,7 +35,7 @@ def filter_successful_bookings(reservations: DataFrame, fold_case: bool = True)
 def dedupe_bookings(reservations: DataFrame) -> DataFrame:
     """One row per ``reservation_id``; copies of a booking are identical, so any copy serves.
 
-    A hash aggregation on the id with map-side combining: copies that share
+    An aggregation on the id with map-side combining: copies that share
     a partition are dropped before the shuffle.
     """
     return reservations.dropDuplicates(["reservation_id"])

@@ -81,11 +81,12 @@ def materialize(df: DataFrame, partitions: int | None = None) -> DataFrame:
     re-reads the checkpoint files instead of recomputing the scan.
     ``partitions=1`` suits results whose size is bounded by a fixed key space
     (times of day, weekdays, months): later aggregations over a single
-    partition need no shuffle.
+    partition need no shuffle. The result is moved after it is computed, so the
+    computation itself keeps all its tasks.
     """
     ensure_checkpoint_dir(df.sparkSession)
     if partitions is not None:
-        df = df.coalesce(partitions)
+        df = df.repartition(partitions)
     return df.checkpoint(eager=True)
 
 
