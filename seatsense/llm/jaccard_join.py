@@ -18,7 +18,6 @@ for as long as that links many. Only members of components that are still apart
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ from seatsense.llm.tables import summed_table, table_chunks
 SHINGLE_WORDS = 5
 #: Cells of the table of block frequencies; its size doesn't depend on the data.
 CELLS = 1 << 20
-#: 64-bit words of the short sketch that narrows candidates.
+#: 64-bit words of the sketch that narrows candidates, for sets of up to 32 shingles a word; larger sets have longer ones.
 SKETCH = 32
 #: Sets from this size on are sketched in blocks; in smaller ones each shingle is a block of its own.
 BLOCKED = 64
@@ -63,6 +62,27 @@ def shingle_sets(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return doc, shingle, np.bincount(doc, minlength=len(offsets) - 1)
 
 
+def set_sketches(doc: np.ndarray, shingle: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Parity sketches of all sets, end to end, and the words in each: a power of two with two bits or more a shingle."""
+    width = np.maximum(SKETCH, 1 << np.ceil(np.log2(np.maximum(sizes, 32) / 32)).astype(np.int64))
+    sketch = np.zeros(int(width.sum()), np.uint64)
+    word = (shingle & (width[doc] - 1).astype(np.uint64)).astype(np.int64)
+    np.bitwise_xor.at(sketch, (np.cumsum(width) - width)[doc] + word, np.uint64(1) << (shingle >> np.uint64(58)))
+    return sketch, width
+
+
+def places_apart(a: Column, b: Column) -> Column:
+    """In how many places the sketches of two sets of similar size differ; one twice as long is folded first."""
+    short = F.least(F.size(a), F.size(b))
+
+    def word(sketch: Column, i: Column) -> Column:
+        return F.get(sketch, i).bitwiseXOR(F.when(F.size(sketch) > short, F.get(sketch, i + short)).otherwise(F.lit(0)))
+
+    usual = sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH)), F.lit(0))
+    any_length = F.aggregate(F.sequence(F.lit(0), short - 1), F.lit(0), lambda n, i: n + F.bit_count(word(a, i).bitwiseXOR(word(b, i))))
+    return F.when(F.greatest(F.size(a), F.size(b)) == SKETCH, usual).otherwise(any_length)
+
+
 def block_keys(doc: np.ndarray, shingle: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Document and content hash of all sketch blocks that aren't empty, once for each role in the size bands.
 
@@ -116,15 +136,12 @@ def _summaries(rows: DataFrame) -> DataFrame:
                 sums = np.zeros((2, len(sizes)), np.uint64)
                 np.add.at(sums[0], doc, mixed(shingle))
                 np.add.at(sums[1], doc, mixed(shingle + np.uint64(1)))
-                sketch = np.zeros((len(sizes), SKETCH), np.uint64)
-                spot = shingle >> np.uint64(40)
-                np.bitwise_xor.at(sketch, (doc, (spot % np.uint64(SKETCH)).astype(np.int64)),
-                                  np.uint64(1) << (spot // np.uint64(SKETCH) % np.uint64(64)))
-                found.append((sizes, sums[0].view(np.int64), sums[1].view(np.int64), sketch.view(np.int64)))
+                sketch, width = set_sketches(doc, shingle, sizes)
+                found.append((sizes, sums[0].view(np.int64), sums[1].view(np.int64), sketch.view(np.int64), width))
             if not found:
                 continue
-            sizes, h1, h2, sketch = (np.concatenate(x) for x in zip(*found))
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * SKETCH, pa.int32()), pa.array(sketch.ravel()))
+            sizes, h1, h2, sketch, width = (np.concatenate(x) for x in zip(*found))
+            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(width)], pa.int32()), pa.array(sketch))
             none = len(sizes)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(h1), pa.array(h2), lists,
                                               pa.nulls(none, pa.int32()), pa.nulls(none, pa.binary())], names)
@@ -195,7 +212,7 @@ def _verified(pairs: DataFrame, rows: DataFrame, about: DataFrame, first_only: b
     side = {x: about.select(*[F.col(c).alias(f"{c}_{x}") for c in about.columns]) for x in "ab"}
     known = pairs.join(side["a"], F.col("a") == F.col("id_a")).join(side["b"], F.col("b") == F.col("id_b"))
     equal = (F.col("n_a") == F.col("n_b")) & (F.col("h1_a") == F.col("h1_b")) & (F.col("h2_a") == F.col("h2_b"))
-    apart = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH)), F.lit(0))
+    apart = places_apart(F.col("sketch_a"), F.col("sketch_b"))
     possible = _similar(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b")) & (7 * apart <= F.col("n_a") + F.col("n_b"))
     known = known.where(equal | possible).select("a", "b", equal.alias("equal"), *[apart.alias("apart")] * first_only)
     if first_only:
@@ -261,7 +278,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         links = links.union(new)
     blocks = _blocks_apart(blocks, links, 0)
     # Sketches folded into two words still differ in no more places than the sets do.
-    halves = [reduce(Column.bitwiseXOR, [F.col("sketch")[i] for i in range(k, SKETCH, 2)]).alias(f"s{k}") for k in (0, 1)]
+    halves = [F.aggregate(F.filter("sketch", lambda _, i: i % 2 == k), F.lit(0).cast("long"), Column.bitwiseXOR).alias(f"s{k}") for k in (0, 1)]
     short = _broadcast_if_small(about_known.select(F.col("id").alias("of"), "n", *halves))
     members = blocks.drop("near").join(short, F.col("id") == F.col("of")).drop("of")
     x, y = (members.select([F.col(c).alias(f"{c}_{side}") for c in members.columns]) for side in "ab")
