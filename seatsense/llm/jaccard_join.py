@@ -34,9 +34,11 @@ SHINGLE_WORDS = 5
 CELLS = 1 << 20
 #: 64-bit words of the sketch that narrows candidates, for sets of up to 32 shingles a word; larger sets have longer ones.
 SKETCH = 32
+#: Words that sketches are folded into while all members of a block are compared.
+FOLDED = 8
 #: Sets from this size on are sketched in blocks; in smaller ones each shingle is a block of its own.
 BLOCKED = 64
-#: Up to so many ids (16 MB) are broadcast to pick documents; more are joined by shuffle.
+#: Up to so many rows of ids, or of folded sketches (16 and 90 MB) are broadcast; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
 #: Rounds of random neighbours go on while one links more than this share of what the first did.
 MANY = 0.1
@@ -277,12 +279,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                         rows, about_known)
         links = links.union(new)
     blocks = _blocks_apart(blocks, links, 0)
-    # Sketches folded into two words still differ in no more places than the sets do.
-    halves = [F.aggregate(F.filter("sketch", lambda _, i: i % 2 == k), F.lit(0).cast("long"), Column.bitwiseXOR).alias(f"s{k}") for k in (0, 1)]
-    short = _broadcast_if_small(about_known.select(F.col("id").alias("of"), "n", *halves))
+    # Folded sketches still differ in no more places than the sets do.
+    folded = [F.aggregate(F.filter("sketch", lambda _, i: i % FOLDED == k), F.lit(0).cast("long"), Column.bitwiseXOR).alias(f"s{k}")
+              for k in range(FOLDED)]
+    short = _broadcast_if_small(about_known.select(F.col("id").alias("of"), "n", *folded))
     members = blocks.drop("near").join(short, F.col("id") == F.col("of")).drop("of")
     x, y = (members.select([F.col(c).alias(f"{c}_{side}") for c in members.columns]) for side in "ab")
-    differ = sum(F.bit_count(F.col(f"s{k}_a").bitwiseXOR(F.col(f"s{k}_b"))) for k in (0, 1))
+    differ = sum(F.bit_count(F.col(f"s{k}_a").bitwiseXOR(F.col(f"s{k}_b"))) for k in range(FOLDED))
     pairs = x.join(y, (F.col("block_a") == F.col("block_b")) & (F.col("component_a") < F.col("component_b"))
                    & _similar(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b")) & (7 * differ <= F.col("n_a") + F.col("n_b")))
     pairs = pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
