@@ -30,11 +30,13 @@ CORE = 0.75
 STEPS = 4
 #: Groups with fewer documents are pooled by language; smaller pools reject nothing.
 GROUP_DOCUMENTS = 200
-#: Squared distance from which a document is an outlier; about one in 300,000 of a normal population.
-CUTOFF = 36.0
+#: Squared distance from which a document is an outlier: the 99.99 % quantile of the
+#: chi-square distribution with one degree of freedom for each of the six statistics.
+CUTOFF = 27.86
 #: Least standard deviation of each statistic, so that a rare harmless trait
 #: (one licence line, a few symbols) is no outlier where most documents have none.
-FLOORS = {"length": 0.8, "word": 0.5, "symbols": 0.08, "lines": 0.12, "repeats": 0.12, "upper": 0.08}
+#: Sound documents repeat phrases far more often than they hold symbols.
+FLOORS = {"length": 0.4, "word": 0.3, "symbols": 0.03, "lines": 0.05, "repeats": 0.13, "upper": 0.05}
 
 
 def text_statistics(raw: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
