@@ -28,7 +28,7 @@ _CODE_POINT = (np.arange(256) & 0xC0) != 0x80
 #: Share of a group's documents that the estimates rest on.
 CORE = 0.75
 STEPS = 4
-#: Groups with fewer documents are pooled by language; smaller pools reject nothing.
+#: Groups with fewer documents are judged by the estimate of a wider group.
 GROUP_DOCUMENTS = 200
 #: Squared distance from which a document is an outlier: the 99.99 % quantile of the
 #: chi-square distribution with one degree of freedom for each of the six statistics.
@@ -123,29 +123,47 @@ def _inverted(moments: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"of_group": rows["of_group"], "centre": [c for c, _ in out], "inverse": [i for _, i in out]})
 
 
+def _placed(sound: DataFrame) -> DataFrame:
+    """The group that judges each source (``_own``) of a language, and all groups whose estimates its documents enter.
+
+    From narrow to wide: the source itself, the language's small sources together, the whole
+    language, all documents. The first with GROUP_DOCUMENTS documents is taken, or else the last.
+    """
+    sizes = stored(sound.groupBy("_lang", "_own").agg(F.count(F.lit(1)).alias("n")), "group-sizes")
+    small = F.when(F.col("n") < GROUP_DOCUMENTS, F.col("n"))
+    languages = sizes.groupBy(F.col("_lang").alias("of_lang")).agg(F.sum("n").alias("in_lang"), F.sum(small).alias("in_pool"))
+    pool, whole = F.concat("_lang", F.lit("/*")), F.concat("_lang", F.lit("/**"))
+    group = (F.when(F.col("n") >= GROUP_DOCUMENTS, F.col("_own")).when(F.col("in_pool") >= GROUP_DOCUMENTS, pool)
+             .when(F.col("in_lang") >= GROUP_DOCUMENTS, whole).otherwise("*"))
+    placed = stored(sizes.join(languages, F.col("_lang") == F.col("of_lang"))
+                    .select(F.col("_own").alias("placed"), group.alias("_group"), whole.alias("whole")), "groups")
+    used = placed.select(F.col("_group").alias("used")).distinct()
+    enters = (placed.select("placed", "_group", F.explode(F.array_distinct(F.array("_group", "whole", F.lit("*")))).alias("wider"))
+              .join(used, F.col("wider") == F.col("used")))
+    return stored(enters.groupBy("placed", "_group").agg(F.collect_set("used").alias("enters")), "placed-groups")
+
+
 def judge(statistics: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``distance`` and ``kept`` to rows from :func:`with_statistics`.
 
     The input needs ``lang`` and ``source``; NULL is a value like others. A source with
-    fewer than GROUP_DOCUMENTS documents of a language is judged with that language's other
-    small sources, and ``distance`` is NULL where even these are too few. Rows that fail the
-    base rules are never kept and don't enter the estimates.
+    fewer than GROUP_DOCUMENTS documents of a language is judged by a wider group, so every
+    row that passes the base rules has a ``distance``. Rows that fail them are never kept and
+    don't enter the estimates.
     """
     names, vector = list(FLOORS), _vector()
     rows = statistics.withColumn("base_failed", fails_base_rules())
     lang, source = (F.coalesce(F.hex(c), F.lit("-")) for c in ("lang", "source"))
-    rows = rows.withColumn("_pool", lang).withColumn("_own", F.concat_ws("/", lang, source))
-    sound = rows.where(~F.col("base_failed"))
-    large = stored(sound.groupBy("_own").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= GROUP_DOCUMENTS)
-                   .select(F.col("_own").alias("_large")), "large-groups")
-    rows = (rows.join(large, F.col("_own") == F.col("_large"), "left")
-            .withColumn("_group", F.coalesce("_large", "_pool")).drop("_own", "_large", "_pool"))
-    points = rows.where(~F.col("base_failed")).select("_group", *[vector[c].alias(c) for c in names])
+    rows = rows.withColumn("_lang", lang).withColumn("_own", F.concat_ws("/", lang, source))
+    placed = _placed(rows.where(~F.col("base_failed")))
+    rows = rows.join(placed, F.col("_own") == F.col("placed"), "left").drop("_lang", "_own", "placed")
+    points = rows.where(~F.col("base_failed")).select(F.explode("enters").alias("_group"), *[vector[c].alias(c) for c in names])
+    rows = rows.drop("enters")
     points = stored(points, "statistic-vectors")
     groups = points.groupBy(F.col("_group").alias("of_group"))
     middle = groups.agg(F.count(F.lit(1)).alias("n"), F.array(*[F.percentile_approx(c, 0.5) for c in names]).alias("centre"))
     eye = [F.lit(1 / v**2 if i == j else 0.0) for i, v in enumerate(FLOORS.values()) for j in range(len(names))]
-    fit = stored(middle.where(F.col("n") >= GROUP_DOCUMENTS).select("of_group", "centre", F.array(*eye).alias("inverse")), "centres")
+    fit = stored(middle.select("of_group", "centre", F.array(*eye).alias("inverse")), "centres")
     for _ in range(STEPS):
         far = points.join(fit, F.col("_group") == F.col("of_group")).select("of_group", *names, _distance(names).alias("d"))
         edge = stored(far.groupBy(F.col("of_group").alias("edge_of")).agg(F.percentile_approx("d", CORE, 1000).alias("edge")), "edges")
@@ -157,7 +175,7 @@ def judge(statistics: DataFrame) -> DataFrame:
     measured = rows.withColumns({c: vector[c] for c in names}).join(fit, F.col("_group") == F.col("of_group"), "left")
     distance = F.when(~F.col("base_failed"), _distance(names))
     return (measured.withColumn("distance", distance)
-            .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= CUTOFF))
             .drop(*names, "_group", "of_group", "centre", "inverse"))
 
 
