@@ -2,65 +2,88 @@
 
 The model is a bigram model with stupid backoff: a word's score is how often its pair
 with the word before is seen in other documents, over how often that word is seen;
-an unseen pair falls back to the word's own share, discounted. Words are hashed
-into a fixed number of classes, so single-word counts are a table of fixed size.
-Pairs are exploded per document, partitioned by hash, and meet their corpus count there.
-Pairs of two very common words would make hot keys; their counts form a second
-table of fixed size, and they never enter the shuffle.
+an unseen pair falls back to the word's own share, discounted. Words are told apart by
+64-bit hashes, and their counts are a table that grows with the vocabulary.
+Pairs are exploded per document, partitioned by their words, and meet their corpus count
+there; then each needs the count of one of its words, which is joined by hash.
+Very frequent words would make hot keys. Their exact counts, and those of pairs of the
+most common, are tables of limited size in every task, so they never enter a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seatsense.llm.batches import Words, slices
-from seatsense.llm.storage import read_corpus, ship_package
+from seatsense.llm.batches import Words, mixed, slices
+from seatsense.llm.storage import read_corpus, ship_package, stored
 from seatsense.llm.tables import summed_table, table_chunks
 
-CLASSES = 1 << 20
+#: Words that make up at least one in so many are frequent, so there are never more than that.
+FREQUENT = 1 << 16
 COMMON = 1 << 10
 BACKOFF = 0.4
 
 
-def word_classes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Document and class of each word, A-Z lowered."""
+def _hashed(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Document and 64-bit hash of each word, A-Z lowered."""
     words = Words(raw, offsets, lower=True)
-    return words.doc, (words.hash % np.uint64(CLASSES)).astype(np.int64)
+    return words.doc, words.hash.view(np.int64)
 
 
-def _counted(rows: DataFrame, cells: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """How often each cell number that ``cells`` gives for (document, class) of all words occurs in the corpus."""
+def word_counts(rows: DataFrame) -> DataFrame:
+    """``word`` (its hash) and ``times`` for every word of the second column of ``rows``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
         for batch in batches:
             for _, raw, offsets in slices(batch.column(1)):
-                counts += np.bincount(cells(*word_classes(raw, offsets)), minlength=size)
-        yield pa.RecordBatch.from_arrays([*table_chunks(counts)], ["chunk", "counts"])
+                word, times = np.unique(_hashed(raw, offsets)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(times, pa.int64())], ["word", "times"])
+
+    return rows.mapInArrow(run, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+
+
+class FrequentWords:
+    """Exact counts of the frequent words; the COMMON most frequent have a ``rank``, others -1."""
+
+    def __init__(self, word: np.ndarray, times: np.ndarray):
+        order = np.argsort(word)
+        self.word, self.times = np.r_[word[order], np.iinfo(np.int64).max], np.r_[times[order], 0]
+        self.rank = np.full(len(self.word), -1)
+        top = np.argsort(-self.times[:-1], kind="stable")[:COMMON]
+        self.rank[top] = np.arange(len(top))
+
+    def find(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Count (0 if not frequent) and rank of each word."""
+        at = np.searchsorted(self.word, word)
+        here = self.word[at] == word
+        return np.where(here, self.times[at], 0), np.where(here, self.rank[at], -1)
 
-    return summed_table(rows.mapInArrow(run, "chunk int, counts binary"), size).astype(np.int64)
 
+def _common_pairs(rows: DataFrame, frequent: FrequentWords) -> np.ndarray:
+    """How often each pair of common words occurs, by their ranks."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COMMON * COMMON, np.int64)
+        for batch in batches:
+            for _, raw, offsets in slices(batch.column(1)):
+                doc, word = _hashed(raw, offsets)
+                rank = frequent.find(word)[1]
+                both = (doc[1:] == doc[:-1]) & (rank[1:] >= 0) & (rank[:-1] >= 0)
+                counts += np.bincount((rank[:-1] * COMMON + rank[1:])[both], minlength=len(counts))
+        yield pa.RecordBatch.from_arrays([*table_chunks(counts)], ["chunk", "counts"])
 
-def _pairs(doc: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (document, word before, word) with their number, as document, pair key and count."""
-    same = doc[1:] == doc[:-1]
-    key = (word[:-1] * CLASSES + word[1:])[same]
-    of = doc[1:][same]
-    order = np.lexsort((key, of))
-    key, of = key[order], of[order]
-    new = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (of[1:] != of[:-1])]) if len(key) else np.zeros(0, np.int64)
-    return of[new], key[new], np.diff(np.r_[new, len(key)])
+    return summed_table(rows.mapInArrow(run, "chunk int, counts binary"), COMMON * COMMON).astype(np.int64)
 
 
-def pair_scores(key: np.ndarray, own: np.ndarray, total: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Log score of each pair from its count in the document and in all, and the single-word counts."""
-    before, word = words[key // CLASSES], words[key % CLASSES]
-    others = total - own
-    return np.log(np.where(others > 0, others / before, BACKOFF * word / words.sum()))
+def _pairs(doc: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of the first word of each distinct pair of each document, and how often the pair is there."""
+    first = np.flatnonzero(doc[1:] == doc[:-1])
+    before, after, of = word[first].view(np.uint64), word[first + 1].view(np.uint64), doc[first].astype(np.uint64)
+    _, at, own = np.unique(mixed(mixed(before + mixed(of + np.uint64(1))) + after), return_index=True, return_counts=True)
+    return first[at], own
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -71,52 +94,62 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    words = _counted(rows, lambda doc, word: word, CLASSES)
-    place = np.full(CLASSES, -1)
-    common = np.argsort(-words, kind="stable")[:COMMON]
-    place[common] = np.arange(COMMON)
-
-    def common_cells(doc: np.ndarray, word: np.ndarray) -> np.ndarray:
-        usual = place[word]
-        both = (doc[1:] == doc[:-1]) & (usual[1:] >= 0) & (usual[:-1] >= 0)
-        return (usual[:-1] * COMMON + usual[1:])[both]
-
-    shared = docs.sparkSession.sparkContext.broadcast((words, place, _counted(rows, common_cells, COMMON * COMMON)))
+    counts = stored(word_counts(rows), "word-counts")
+    size = counts.agg(F.sum("times")).first()[0] or 0
+    top = counts.where(F.col("times") * FREQUENT >= size).toArrow()
+    frequent = FrequentWords(*(top[c].to_numpy().astype(np.int64) for c in ("word", "times")))
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, _common_pairs(rows, frequent)))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rare pairs with their count, and one row per text with the score of all else and no pair."""
-        words, place, pairs = shared.value
+        """Pairs with their count, and one row per text with its first word, minus its length, and the score of common pairs."""
+        frequent, common = shared.value
         for batch in batches:
             ids = batch.column(0)
             for first, raw, offsets in slices(batch.column(1)):
-                doc, word = word_classes(raw, offsets)
+                doc, word = _hashed(raw, offsets)
                 n = len(offsets) - 1
-                of, key, own = _pairs(doc, word)
-                left, right = place[key // CLASSES], place[key % CLASSES]
-                usual = (left >= 0) & (right >= 0)
-                score = own[usual] * pair_scores(key[usual], own[usual], pairs[left[usual] * COMMON + right[usual]], words)
-                begins = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]]) if len(doc) else np.zeros(0, np.int64)
-                start = np.bincount(doc[begins], np.log(words[word[begins]] / words.sum()), n)
-                rest = np.r_[of[~usual], np.arange(n)]
+                at, own = _pairs(doc, word)
+                times, rank = frequent.find(word)
+                usual = (rank[at] >= 0) & (rank[at + 1] >= 0)
+                here, mine = at[usual], own[usual]
+                others = common[rank[here] * COMMON + rank[here + 1]] - mine
+                score = mine * np.log(np.where(others > 0, others / times[here], BACKOFF * times[here + 1] / size))
+                begins = np.zeros(n, np.int64)
+                starts = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]]) if len(doc) else np.zeros(0, np.int64)
+                begins[doc[starts]] = word[starts]
+                at, own = at[~usual], own[~usual]
                 yield pa.RecordBatch.from_arrays([
-                    ids.take(pa.array(first + rest)),
-                    pa.array(np.r_[key[~usual], -1 - first - np.arange(n)]),
-                    pa.array(np.r_[own[~usual], np.bincount(doc, minlength=n)].astype(np.int32)),
-                    pa.array(np.r_[np.zeros(len(rest) - n), start + np.bincount(of[usual], score, n)])], ["doc_id", "pair", "n", "score"])
+                    ids.take(pa.array(first + np.r_[doc[at], np.arange(n)])),
+                    pa.array(np.r_[word[at], first + np.arange(n)]), pa.array(np.r_[word[at + 1], begins]),
+                    pa.array(np.r_[own, -np.bincount(doc, minlength=n)].astype(np.int32)),
+                    pa.array(np.r_[np.zeros(len(at)), np.bincount(doc[here], score, n)])], ["doc_id", "before", "word", "n", "score"])
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value[0]
+        """Scores without the logarithm of the one word count that each row needs, unless that word is frequent."""
+        frequent = shared.value[0]
         for batch in batches:
-            key, own, total, score = (batch.column(i).to_numpy() for i in range(1, 5))
-            rare, score = key >= 0, score.copy()
-            score[rare] = own[rare] * pair_scores(key[rare], own[rare], total[rare], words)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.where(rare, 0, own).astype(np.int64)), pa.array(score)],
-                                             ["doc_id", "n_words", "score"])
-
-    counted = (rows.mapInArrow(explode, "doc_id long, pair long, n int, score double")
-               .select("doc_id", "pair", "n", F.sum("n").over(Window.partitionBy("pair")).alias("total"), "score"))
-    return (counted.mapInArrow(rate, "doc_id long, n_words long, score double")
-            .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("sum"))
+            before, word, n, total, score = (batch.column(i).to_numpy() for i in range(1, 6))
+            n = n.astype(np.int64)
+            pair, seen = n > 0, (n > 0) & (total > n)
+            factor = np.where(seen, -n, np.where(pair, n, np.sign(-n)))
+            score = score + np.where(seen, n * np.log(np.where(seen, total - n, 1)),
+                                     factor * np.log(np.where(pair, BACKOFF, 1.0) / max(size, 1)))
+            needed = np.where(seen, before, word)
+            times = frequent.find(needed)[0]
+            score += factor * np.log(np.maximum(times, 1))
+            done = (times > 0) | (factor == 0)
+            # Finished rows need no count; any keys do that spread them evenly.
+            needed = np.where(done, mixed(np.arange(len(n), dtype=np.uint64)).view(np.int64), needed)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.where(pair, 0, -n)), pa.array(score), pa.array(needed),
+                                              pa.array(np.where(done, 0, factor))], ["doc_id", "n_words", "score", "needed", "factor"])
+
+    total = F.sum(F.greatest("n", F.lit(0))).over(Window.partitionBy("before", "word"))
+    rated = (rows.mapInArrow(explode, "doc_id long, before long, word long, n int, score double")
+             .select("doc_id", "before", "word", "n", total.alias("total"), "score")
+             .mapInArrow(rate, "doc_id long, n_words long, score double, needed long, factor long"))
+    rest = F.when(F.col("factor") != 0, F.col("factor") * F.log("times")).otherwise(F.lit(0.0))
+    return (rated.join(counts, F.col("needed") == F.col("word"), "left")
+            .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum(F.col("score") + rest).alias("sum"))
             .select("doc_id", "n_words", F.try_divide("sum", "n_words").alias("score")))
 
 
