@@ -8,6 +8,8 @@ character class are reported unless an allow-list pattern explains them.
 
 from __future__ import annotations
 
+from math import comb, log2
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +20,19 @@ ASSIGN = (r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"'
           r"([A-Za-z0-9+/_.=-]+)")
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-#: Tokens worth an entropy scan: long and with a digit among their characters.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z+/_-]*+[0-9][A-Za-z0-9+/_-]*+"
+#: Tokens worth an entropy scan.
+SHORTEST, WINDOW = 16, 20
+CANDIDATE = rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{SHORTEST},}}+"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 #: Tokens that only look random: digits with separators (dates, phone and card
-#: numbers), UUIDs, and the sample keys of manuals.
-ALLOWED = (r"^[0-9+/_-]+$", r"^(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"(?i)example")
-#: Bits per character, by character class, from which a window counts as random.
-LIMITS = {"hex": 3.0, "mixed": 3.9}
-WINDOW = 20
+#: numbers), UUIDs, the sample keys of manuals, and words, names and paths: lower-case
+#: letters alone are as varied in long words as in keys.
+ALLOWED = (r"^[0-9+/_-]+$", r"^(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"(?i)example",
+           r"^(?=.*[^A-Z])(?:[+/_-]*+(?:[A-Z]?+[a-z]{2,}+|[A-Z]{2,}+|[0-9]{1,4}+(?![A-Za-z0-9])))++[+/_-]*+$")
+#: Character classes, narrowest first, and how many characters each has.
+CLASSES = ((r"^(?:[0-9a-f]+|[0-9A-F]+)$", 16), (r"^[A-Z2-7]+$", 32), (r"^(?:[a-z0-9]+|[A-Z0-9]+)$", 36), (r"", 64))
+#: Bits per character that a random window may fall short of what its class leads to expect.
+MARGIN = 0.25
 SPAN = "struct<start:int,rank:int,end:int,kind:string,found:string>"
 
 
@@ -55,14 +61,23 @@ def _spans(text: Column, pattern: str, kind: str, rank: int, value: Column | Non
     return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(parts, start, add, lambda s: s["spans"])).otherwise(empty)
 
 
-def window_entropy(token: Column, window: int = WINDOW) -> Column:
+def expected_entropy(characters: int, length: int) -> float:
+    """Mean Shannon entropy, in bits per character, of random strings over an alphabet of so many characters."""
+    share = 1 / characters
+    cost = sum(comb(length, n) * share**n * (1 - share)**(length - n) * n * log2(n) for n in range(2, length + 1))
+    return log2(length) - characters * cost / length
+
+
+def window_entropy(token: Column, longest: int = WINDOW) -> Column:
     """Largest Shannon entropy, in bits per character, over all windows of the token.
 
     The state holds how often each character of the alphabet stands in the
     window, and the sum of ``n * log2(n)`` over them. A step counts the entering
     character in and the leaving one out, and corrects the sum by what changed.
-    Tokens shorter than the window get 0.
+    The window of a token shorter than ``longest`` is the token.
     """
+    window = F.least(F.length(token), F.lit(longest))
+
     def cost(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(F.lit(0.0))
 
@@ -80,16 +95,15 @@ def window_entropy(token: Column, window: int = WINDOW) -> Column:
         return F.when(i >= window, moved(state, state["places"][F.greatest(i - window, F.lit(0))], -1)).otherwise(state)
 
     def rated(state: Column, i: Column) -> Column:
-        bits = F.log2(F.lit(float(window))) - state["total"] / window
+        bits = F.log2(window.cast("double")) - state["total"] / window
         best = F.when(i >= window - 1, F.greatest(state["best"], bits)).otherwise(state["best"])
         return F.struct(state["counts"].alias("counts"), state["total"].alias("total"), best.alias("best"),
                         state["places"].alias("places"))
 
-    enter = F.aggregate(F.sequence(F.lit(0), F.length(token) - 1), start,
-                        lambda state, i: _let(_let(moved(state, state["places"][i], 1), lambda s: leave(s, i)),
-                                              lambda s: rated(s, i)),
-                        lambda state: state["best"])
-    return F.when(F.length(token) >= window, enter).otherwise(F.lit(0.0))
+    return F.aggregate(F.sequence(F.lit(0), F.length(token) - 1), start,
+                       lambda state, i: _let(_let(moved(state, state["places"][i], 1), lambda s: leave(s, i)),
+                                             lambda s: rated(s, i)),
+                       lambda state: state["best"])
 
 
 def _let(value: Column, then) -> Column:
@@ -99,7 +113,9 @@ def _let(value: Column, then) -> Column:
 
 def _looks_random(token: Column) -> Column:
     """Whether a token's entropy is over the limit of its class and no allow-list pattern explains it."""
-    limit = F.when(F.regexp_like(token, F.lit("^[0-9a-f]+$")), LIMITS["hex"]).otherwise(LIMITS["mixed"])
+    place = F.least(F.length(token), F.lit(WINDOW)) - SHORTEST
+    limit = F.coalesce(*[F.when(F.regexp_like(token, F.lit(pattern)), F.array(*[
+        F.lit(expected_entropy(size, n) - MARGIN) for n in range(SHORTEST, WINDOW + 1)])[place]) for pattern, size in CLASSES])
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | F.regexp_like(token, F.lit(pattern))
@@ -120,7 +136,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     known = F.array_sort(F.concat(
         _spans(text, ASSIGN, "assign", 0, F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)), 12),
         _spans(text, ACCESS, "access", 1), _spans(text, HEX, "hex", 2)))
-    found = rows.select("doc", known.alias("known"), _spans(text, CANDIDATE, "entropy", 3, least=WINDOW).alias("tokens"))
+    found = rows.select("doc", known.alias("known"), _spans(text, CANDIDATE, "entropy", 3).alias("tokens"))
     free = F.filter("tokens", lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"]))
                     & _looks_random(t["found"]))
     return found.select("doc", "known", F.array_sort(F.concat("known", free)).alias("spans"))
