@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from seatsense.operators import models
@@ -98,7 +99,19 @@ def test_venues_with_alike_profiles_share_a_group(spark):
     assert group[1] == group[2] and group[3] == group[4] and group[1] != group[3]
     alone = models.venue_similarity_ranking(spark.createDataFrame([r for r in rows if r[1] == 1], RESERVATION_SLOTS))
     assert [(r["venue_id"], r["group"], r["rank"]) for r in alone.collect()] == [(1, 0, 1)]
-    assert models.venue_similarity_ranking(spark.createDataFrame([], RESERVATION_SLOTS)).count() == 0
+    # As many groups as profiles, or more: every profile is a group.
+    for k in (2, 3, 9):
+        two = models.venue_similarity_ranking(spark.createDataFrame([r for r in rows if r[1] != 2], RESERVATION_SLOTS), k=k).collect()
+        assert {r["venue_id"]: r["similarity"] for r in two} == pytest.approx({1: 1.0, 3: 1.0, 4: 1.0})
+        group = {r["venue_id"]: r["group"] for r in two}
+        assert group[3] == group[4] != group[1]
+
+
+def test_empty_tables(spark):
+    none = spark.createDataFrame([], RESERVATION_SLOTS)
+    assert models.venue_similarity_ranking(none).count() == 0
+    assert models.sellout_probability_model(none)[0].count() == 0
+    assert models.customer_segments(spark.createDataFrame([], USERS), spark.createDataFrame([], RESERVATIONS)).count() == 0
 
 
 def test_user_table_schema_is_declared():
