@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Documents are taken together up to this many bytes; a longer one is a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)

@@ -10,14 +10,16 @@ their boundary. Following the last tokens backwards gives the ids.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from seatsense.llm.columns import text_or_empty
 from seatsense.llm.storage import packed, read_corpus, ship_package
@@ -116,28 +118,33 @@ def _codec(content: str) -> BpeCodec:
     return BpeCodec(parse_vocabulary(content))
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Encode ``text``; one row per input row.
-
-    Returns ``doc`` (struct of all input columns but ``text``), ``ids`` (little-endian unsigned 32-bit
-    integers) and ``decoded``, the text that these ids give back. Special tokens written in a text
-    are encoded as such; none are added. NULL is empty and has no ids.
-    """
+def _described(docs: DataFrame, tokenizer_file: str, fields: str, describe: Callable[[BpeCodec, np.ndarray], tuple]) -> DataFrame:
+    """``doc`` (struct of all input columns but ``text``) and what ``describe`` tells of the text's ids, for every row."""
     ship_package(docs.sparkSession)
     content = docs.sparkSession.sparkContext.broadcast(read_tokenizer_file(docs.sparkSession, tokenizer_file))
     rows = docs.select(packed(docs.drop("text")).alias("doc"), text_or_empty(docs["text"]).alias("text"))
-    schema = rows.select("doc", F.lit(b"").alias("ids"), F.lit("").alias("decoded")).schema
+    schema = StructType([rows.schema["doc"], *StructType.fromDDL(fields)])
+    arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(content.value)
         for batch in batches:
-            ids = list(codec.encode(batch.column(1).to_pylist()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([i.tobytes() for i in ids], pa.binary()),
-                                              pa.array(map(codec.decode, ids), pa.string())], schema.names)
+            found = zip(*(describe(codec, ids) for ids in codec.encode(batch.column(1).to_pylist())))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(v, f.type) for v, f in zip(found, list(arrow)[1:]))], arrow.names)
 
     return rows.mapInArrow(run, schema)
 
 
+def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Encode ``text``; one row per input row.
+
+    Returns ``doc`` (struct of all input columns but ``text``), ``ids`` (little-endian unsigned 32-bit
+    integers) and ``decoded``, the text that these ids give back. Special tokens written in a text
+    are encoded as such; none are added. NULL is empty and has no ids.
+    """
+    return _described(docs, tokenizer_file, "ids binary, decoded string", lambda codec, ids: (ids.tobytes(), codec.decode(ids)))
+
+
 def encoding_report(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: number of tokens, and digests of its ids and of the text decoded from them."""
     return encoding_digests(read_corpus(spark, source_dir).select("doc_id", "text"), tokenizer_dir)
@@ -146,6 +153,6 @@ def encoding_report(spark: SparkSession, source_dir: str, tokenizer_dir: str | N
 def encoding_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of every document."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    coded = encode_documents(docs.select("doc_id", "text"), f"{folder}/byte_bpe_50k.json")
-    return coded.select("doc.doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = _described(docs.select("doc_id", "text"), f"{folder}/byte_bpe_50k.json", "n_tokens long, ids_sha256 string, decoded_sha256 string",
+                       lambda codec, ids: (len(ids), sha256(ids).hexdigest(), sha256(codec.decode(ids).encode()).hexdigest()))
+    return coded.select("doc.doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

@@ -134,7 +134,7 @@ def _summaries(rows: DataFrame) -> DataFrame:
             for _, raw, offsets in slices(batch.column(1)):
                 doc, shingle, sizes = shingle_sets(raw, offsets)
                 for _, key, _ in block_keys(doc, shingle, sizes):
-                    counts += np.bincount((key % np.uint64(CELLS)).astype(np.int64), minlength=CELLS).astype(np.uint32)
+                    np.add.at(counts, (key % np.uint64(CELLS)).astype(np.int64), np.uint32(1))
                 sums = np.zeros((2, len(sizes)), np.uint64)
                 np.add.at(sums[0], doc, mixed(shingle))
                 np.add.at(sums[1], doc, mixed(shingle + np.uint64(1)))
@@ -305,4 +305,5 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near duplicates of an earlier one: the least ``doc_id`` of each component stays."""
     found = near_duplicates(docs.select("doc_id", "text"))
     extra = found.where(F.col("component") != F.col("id")).select(F.col("id").alias("extra")).distinct()
-    return docs.join(stored(extra, "near-copies"), F.col("doc_id") == F.col("extra"), "left_anti")
+    extra = stored(extra, "near-copies")
+    return docs.join(extra, docs["doc_id"] == extra["extra"], "left_anti")

@@ -72,7 +72,7 @@ def _common_pairs(rows: DataFrame, frequent: FrequentWords) -> np.ndarray:
                 doc, word = _hashed(raw, offsets)
                 rank = frequent.find(word)[1]
                 both = (doc[1:] == doc[:-1]) & (rank[1:] >= 0) & (rank[:-1] >= 0)
-                counts += np.bincount((rank[:-1] * COMMON + rank[1:])[both], minlength=len(counts))
+                np.add.at(counts, (rank[:-1] * COMMON + rank[1:])[both], 1)
         yield pa.RecordBatch.from_arrays([*table_chunks(counts)], ["chunk", "counts"])
 
     return summed_table(rows.mapInArrow(run, "chunk int, counts binary"), COMMON * COMMON).astype(np.int64)

@@ -196,6 +196,6 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     verdicts = judge(stored(with_statistics(keyed, ["doc_id", "lang", "source", "text_key"]), "text-statistics"))
     bad = verdicts.where(~F.col("kept")).select(F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_text"),
                                                 F.col("lang").alias("bad_lang"), F.col("source").alias("bad_source"))
-    same = (docs["doc_id"].eqNullSafe(F.col("bad_id")) & (F.xxhash64(docs["text"]) == F.col("bad_text"))
-            & docs["lang"].eqNullSafe(F.col("bad_lang")) & docs["source"].eqNullSafe(F.col("bad_source")))
+    same = (docs["doc_id"].eqNullSafe(bad["bad_id"]) & (F.xxhash64(docs["text"]) == bad["bad_text"])
+            & docs["lang"].eqNullSafe(bad["bad_lang"]) & docs["source"].eqNullSafe(bad["bad_source"]))
     return docs.join(bad, same, "left_anti")

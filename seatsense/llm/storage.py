@@ -32,9 +32,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 _shipped: set[str] = set()
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: What Spark puts into a batch by default, and what tasks of this package get.
+USUAL_BATCH, SMALL_BATCH = 64 << 20, 8 << 20
+
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, for jobs whose tasks run its Python code."""
+    """Prepare the session for jobs whose tasks run this package's Python code.
+
+    The package is sent to the executors once per application. Rows go to the tasks in batches of
+    ``SMALL_BATCH`` bytes, unless the session has a limit of its own, so long texts don't pile up in memory.
+    """
+    if int(spark.conf.get(BATCH_BYTES).rstrip("b")) == USUAL_BATCH:
+        spark.conf.set(BATCH_BYTES, SMALL_BATCH)
     app = spark.sparkContext.applicationId
     if app not in _shipped:
         root = Path(__file__).resolve().parents[2]
