@@ -20,6 +20,8 @@ from seatsense.functions.rounding import exact_ratio_rounded, percent_of
 from seatsense.session import materialize
 
 SUCCESS = "SUCCESS"
+# The account that all walk-in and phone bookings share; it is no single guest.
+WALK_IN_USER = 1
 
 
 def is_successful(status: Column, fold_case: bool = True) -> Column:

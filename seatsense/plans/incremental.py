@@ -114,8 +114,8 @@ class VersionedState:
         finally:
             stream.close()
 
-    def _write_text(self, path: str, text: str) -> None:
-        out = self._fs.create(self._Path(path), True)
+    def _write_text(self, path: str, text: str, replace: bool = True) -> None:
+        out = self._fs.create(self._Path(path), replace)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
@@ -129,9 +129,12 @@ class VersionedState:
         return dt.datetime.fromisoformat(mark) if mark else None
 
     def commit(self, version: int, watermark: dt.datetime | None, attempt: str) -> None:
-        """Make ``attempt`` the content of ``version`` (the marker is written last)."""
+        """Make ``attempt`` the content of ``version`` (the marker is written last).
+
+        Fails if another run has committed that version already.
+        """
         body = {"watermark": watermark.isoformat() if watermark else None, "attempt": attempt}
-        self._write_text(f"{self.root}/_commits/{version}", json.dumps(body))
+        self._write_text(f"{self.root}/_commits/{version}", json.dumps(body), replace=False)
 
     def read(self, version: int, part: str, schema: T.StructType | None = None) -> DataFrame:
         path = self.path(version, part, self._marker(version)["attempt"])

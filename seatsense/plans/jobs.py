@@ -14,8 +14,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatsense.operators import bookings, changes, customers, demand, estimates, models, quality
-from seatsense.plans import incremental, report, snapshots
+from seatsense.operators import (alternatives, bookings, changes, cohorts, comparables, customers, demand, estimates, models,
+                                 quality)
+from seatsense.plans import figures, incremental, publishing, report, snapshots
 from seatsense.plans.report import BOOKING_COLUMNS, SLOT_COLUMNS, USER_COLUMNS, full_report
 from seatsense.session import work_path
 from seatsense.sources.sinks import new_run_path, write_table
@@ -105,6 +106,16 @@ def report_by_venue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return demand.report_by_venue(_slots(spark, source_dir))
 
 
+def alternative_slots_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest open slot for every sold-out one."""
+    return alternatives.alternative_slots(_slots(spark, source_dir))
+
+
+def venue_comparables_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All venues with a comparable demand profile, most similar first."""
+    return comparables.venue_comparables(_slots(spark, source_dir))
+
+
 def sellout_minutes_histogram_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sold-out slots per hour bucket of minutes to sell out."""
     return demand.sellout_minutes_histogram(_slots(spark, source_dir))
@@ -185,6 +196,11 @@ def booking_lead_time_distribution_job(spark: SparkSession, source_dir: str) ->
         _bookings(spark, source_dir, ["reservation_date", "created_at", "status"]))
 
 
+def guest_retention_cohorts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Guests who return, by the month of their first visit."""
+    return cohorts.guest_retention_cohorts(_bookings(spark, source_dir, ["user_id", "reservation_date", "status"]))
+
+
 def top_users_by_visits_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 users with the most visitors."""
     return bookings.top_users_by_visits(
@@ -324,6 +340,11 @@ def snapshot_history_backfill_job(spark: SparkSession, source_dir: str) -> DataF
                                                _out(spark, "analysis_backfill", source_dir))
 
 
+def snapshot_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every figure of the last seven daily snapshots and its change since the day before."""
+    return figures.figure_changes(snapshot_history_backfill_job(spark, source_dir))
+
+
 # Loaders ----------------------------------------------------------------------
 
 def load_reservation_slots_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -350,13 +371,23 @@ def dedupe_reservation_changes_job(spark: SparkSession, source_dir: str) -> Data
 
 
 def merge_reservation_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the current booking table (export plus change log) as a new version and return it.
+    """Bring the current booking table (export plus change log) up to date at its fixed place and return it.
 
-    Rerunning with the same changes writes the same rows: the winning change
-    of a booking does not depend on how often it is applied.
+    Rerunning with the same changes leaves the same rows: the winning change
+    of a booking does not depend on how often it is applied. Until the new table is complete, readers see the former one.
     """
     merged = changes.merge_reservation_changes(_bookings(spark, source_dir), _changes(spark, source_dir))
-    return write_table(merged, _new_table(spark, "reservations_current", source_dir))
+    place = _out(spark, "bookings_merged", source_dir)
+    publishing.publish_tables(spark, place, lambda write: write("bookings", merged))
+    return publishing.read_published(spark, place, "bookings")
+
+
+def current_bookings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish current bookings with slot, venue and guest labels, and the merged tables behind them, as one version."""
+    slots = _slots(spark, source_dir, ["slot_id", "venue_id", "max_capacity", "remaining_capacity", "status", "updated_at"])
+    return publishing.publish_current_bookings(
+        spark, slots, _bookings(spark, source_dir), _users(spark, source_dir, ["user_id", "age_group", "gender"]),
+        _changes(spark, source_dir), _updates(spark, source_dir), _out(spark, "current", source_dir))
 
 
 def merge_slot_updates_job(spark: SparkSession, source_dir: str) -> DataFrame:
