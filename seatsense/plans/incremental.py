@@ -2,11 +2,12 @@
 
 State lives in a folder of numbered versions::
 
+    root/v=<n>/<attempt>/added/      bookings of the export first seen in version n, as they were then
     root/v=<n>/<attempt>/applied/    winning change per touched key (one row per booking or slot)
     root/v=<n>/<attempt>/monthly/    additive monthly totals: visitors and successful bookings
     root/v=<n>/<attempt>/quarantine/ updates for unknown slots first seen in version n
-    root/_commits/<n>                marker written last: the attempt that counts and the
-                                     ingestion watermark
+    root/_commits/<n>                marker written last: the attempt that counts, the ingestion
+                                     watermark and the stream's micro-batch it came from
 
 A version counts only once its marker exists, so a run that stops half way
 leaves the last committed version intact and the next run redoes the rest.
@@ -37,7 +38,7 @@ from seatsense.operators.bookings import dedupe_bookings, is_successful
 from seatsense.operators.changes import is_delete
 
 # Version of the state folder layout; state written under another layout is never read.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 APPLIED_BOOKINGS = T.StructType([
     T.StructField("reservation_id", T.LongType()),
@@ -49,6 +50,14 @@ APPLIED_BOOKINGS = T.StructType([
     T.StructField("change_id", T.LongType()),
 ])
 
+#: What the totals need to know of a booking before any change.
+ADDED_BOOKINGS = T.StructType([
+    T.StructField("reservation_id", T.LongType()),
+    T.StructField("month", T.StringType()),
+    T.StructField("party_size", T.IntegerType()),
+    T.StructField("status", T.StringType()),
+])
+
 MONTHLY = T.StructType([
     T.StructField("month", T.StringType()),
     T.StructField("visitors", T.LongType()),
@@ -128,12 +137,33 @@ class VersionedState:
         mark = self._marker(version).get("watermark")
         return dt.datetime.fromisoformat(mark) if mark else None
 
-    def commit(self, version: int, watermark: dt.datetime | None, attempt: str) -> None:
+    def begin(self, batch_id: int) -> tuple[int | None, int | None]:
+        """Version for a micro-batch of the running stream (None if it is committed already), and the one before it.
+
+        A micro-batch is known by its stream's id, which belongs to the checkpoint folder, and its number. So a
+        stream with a new checkpoint, whose numbers start again, isn't taken for the former one.
+        """
+        latest = self.latest()
+        if latest is None:
+            return 0, None
+        mark = self._marker(latest)
+        done = mark.get("stream") == self._stream() and mark["batch"] >= batch_id
+        return None if done else latest + 1, latest
+
+    def _stream(self) -> str | None:
+        return self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+    def same_stream(self, version: int | None) -> int | None:
+        """``version`` if the running stream wrote it, else None: a new stream reads its log from the start."""
+        return version if version is not None and self._marker(version).get("stream") == self._stream() else None
+
+    def commit(self, version: int, watermark: dt.datetime | None, attempt: str, batch_id: int | None = None) -> None:
         """Make ``attempt`` the content of ``version`` (the marker is written last).
 
         Fails if another run has committed that version already.
         """
-        body = {"watermark": watermark.isoformat() if watermark else None, "attempt": attempt}
+        body = {"watermark": watermark.isoformat() if watermark else None, "attempt": attempt,
+                "stream": self._stream(), "batch": batch_id}
         self._write_text(f"{self.root}/_commits/{version}", json.dumps(body), replace=False)
 
     def read(self, version: int, part: str, schema: T.StructType | None = None) -> DataFrame:
@@ -143,6 +173,13 @@ class VersionedState:
             return reader.parquet(path)
         return self.spark.createDataFrame([], schema)
 
+    def read_all(self, part: str, schema: T.StructType) -> DataFrame:
+        """What all committed versions of the latest stream, or of runs without one, hold of a part that only grows."""
+        marks = [(v, self._marker(v)) for v in self.committed()]
+        paths = [self.path(v, part, m["attempt"]) for v, m in marks if m.get("stream") == marks[-1][1].get("stream")]
+        paths = [p for p in paths if self._fs.exists(self._Path(p))]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def write(self, version: int, part: str, df: DataFrame, attempt: str) -> None:
         df.write.mode("errorifexists").parquet(self.path(version, part, attempt))
 
@@ -186,16 +223,43 @@ def initial_monthly(base: DataFrame) -> DataFrame:
                                    F.count(F.lit(1)).alias("successes"))
 
 
-def apply_booking_batch(state: VersionedState, base: DataFrame, changes: DataFrame,
-                        version: int, previous: int | None) -> str:
-    """Write version ``version`` = version ``previous`` plus ``changes``; returns the attempt to commit."""
+def add_bookings(added: DataFrame, applied: DataFrame, monthly: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Applied changes and monthly totals after bookings that are new to the export are ``added``.
+
+    A change may have come before its booking. Its visitors then move from the unknown month to the booking's.
+    """
+    p = applied.select(F.col("reservation_id").alias("id"), F.struct("month", "party_size", "status", "deleted").alias("p"))
+    met = added.join(p, F.col("reservation_id") == F.col("id"), "left")
+    changed = F.col("p").isNotNull()
+    live = F.when(changed, ~F.col("p.deleted")).otherwise(F.lit(True))
+    party, status = (F.when(changed, F.col(f"p.{c}")).otherwise(F.col(c)) for c in ("party_size", "status"))
+    old = _contribution(F.col("p.month"), party, status, live & changed, -1)
+    deltas = met.select(F.explode(F.array(old, _contribution(F.col("month"), party, status, live, 1))).alias("d")).select("d.*")
+    totals = monthly.unionByName(deltas).groupBy("month").agg(F.sum("visitors").alias("visitors"), F.sum("successes").alias("successes"))
+    months = added.select(F.col("reservation_id").alias("id"), F.struct("month").alias("b"))
+    placed = applied.join(months, F.col("reservation_id") == F.col("id"), "left").withColumn(
+        "month", F.when(F.col("b").isNotNull(), F.col("b.month")).otherwise(F.col("month")))
+    return placed.select(*APPLIED_BOOKINGS.fieldNames()), totals
+
+
+def apply_booking_batch(state: VersionedState, base: DataFrame, changes: DataFrame, version: int, previous: int | None,
+                        added: DataFrame | None = None) -> str:
+    """Write version ``version`` = version ``previous`` plus ``changes``; returns the attempt to commit.
+
+    ``added`` are bookings of ``base`` that the previous version didn't know. Without a previous version all are new.
+    """
     spark = state.spark
-    if previous is None:
-        prev_applied = spark.createDataFrame([], APPLIED_BOOKINGS)
-        prev_monthly = initial_monthly(base)
-    else:
-        prev_applied = state.read(previous, "applied", APPLIED_BOOKINGS)
-        prev_monthly = state.read(previous, "monthly", MONTHLY)
+    attempt = state.new_attempt()
+    prev_applied = state.read(previous, "applied", APPLIED_BOOKINGS) if previous is not None else spark.createDataFrame([], APPLIED_BOOKINGS)
+    prev_monthly = state.read(previous, "monthly", MONTHLY) if previous is not None else initial_monthly(base)
+    if added is not None:
+        state.write(version, "added", added.select(*ADDED_BOOKINGS.fieldNames()), attempt)
+        added = spark.read.schema(ADDED_BOOKINGS).parquet(state.path(version, "added", attempt))
+        base = added if previous is None else base.select(*ADDED_BOOKINGS.fieldNames()).unionByName(added)
+        if previous is None:
+            prev_monthly = initial_monthly(base)
+        else:
+            prev_applied, prev_monthly = add_bookings(added, prev_applied, prev_monthly)
 
     last = (changes.groupBy("reservation_id")
             .agg(F.max(F.struct("changed_at", "change_id", "op", "status", "party_size")).alias("c")))
@@ -222,7 +286,6 @@ def apply_booking_batch(state: VersionedState, base: DataFrame, changes: DataFra
                             new_deleted.alias("deleted"), F.col("c.changed_at").alias("changed_at"),
                             F.col("c.change_id").alias("change_id"))
     kept = prev_applied.join(moved.select("reservation_id"), "reservation_id", "left_anti")
-    attempt = state.new_attempt()
     state.write(version, "applied", kept.unionByName(new_rows), attempt)
     state.write(version, "monthly", monthly.select(*MONTHLY.fieldNames()), attempt)
     return attempt
@@ -259,10 +322,14 @@ def run_incremental_monthly(spark: SparkSession, reservations: DataFrame, change
     Progress is the ingestion watermark stored with each commit. Changes received at that very moment
     are read again, since more may have come with the same time; applying one twice has no effect. A run that
     stops before its commit is redone from the previous commit by the next run.
+
+    The state keeps every booking as the export first had it. Bookings that are new to the export join it and the totals
+    together, so the export may grow between runs.
     """
     state = VersionedState(spark, root)
-    base = booking_base(reservations)
     previous = state.latest()
+    known = state.read_all("added", ADDED_BOOKINGS) if previous is not None else spark.createDataFrame([], ADDED_BOOKINGS)
+    added = booking_base(reservations).join(known.select("reservation_id"), "reservation_id", "left_anti")
     mark = state.watermark(previous) if previous is not None else None
     pending = changes
     if mark is not None:
@@ -270,12 +337,12 @@ def run_incremental_monthly(spark: SparkSession, reservations: DataFrame, change
     if until is not None:
         pending = pending.where(F.col("ingested_at") <= timestamp_literal(until))
     newest = pending.agg(F.max("ingested_at")).first()[0]
-    if newest is None and previous is not None:
+    if newest is None and previous is not None and added.isEmpty():
         return current_monthly_visitors(state)
     if newest is not None:
         pending = pending.where(F.col("ingested_at") <= timestamp_literal(newest))
     version = 0 if previous is None else previous + 1
-    attempt = apply_booking_batch(state, base, pending, version, previous)
+    attempt = apply_booking_batch(state, known, pending, version, previous, added)
     state.commit(version, newest or mark, attempt)
     return current_monthly_visitors(state)
 

@@ -5,7 +5,7 @@ its progress in a Spark checkpoint folder, so a stopped query restarts where
 it left off. Jobs that maintain tables apply each micro-batch with
 ``foreachBatch`` to the versioned state of :mod:`seatsense.plans.incremental`;
 a micro-batch replayed after a restart finds its version committed and is
-skipped, and repeated deliveries lose to the change already applied, so
+not applied again, and repeated deliveries lose to the change already applied, so
 nothing is lost or applied twice.
 """
 
@@ -23,6 +23,7 @@ from seatsense.functions.labels import status_is
 from seatsense.operators.sequences import max_before
 from seatsense.plans import incremental
 from seatsense.plans.incremental import VersionedState
+from seatsense.session import materialize
 from seatsense.sources.schemas import RESERVATION_CHANGES, SLOT_UPDATES
 
 # Changes whose event time is this far behind the latest seen are dropped as too late.
@@ -32,7 +33,6 @@ COUNTS = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("op", T.StringType()),
     T.StructField("changes", T.LongType()),
-    T.StructField("emitted", T.BooleanType()),
 ])
 HIGH_WATER = T.StructType([T.StructField("max_changed_at", T.TimestampNTZType())])
 
@@ -67,12 +67,12 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
 def _booking_handler(state: VersionedState, base: DataFrame,
                      after: Callable[[], None] | None = None) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = state.latest()
-        if latest is not None and latest >= batch_id:
+        version, latest = state.begin(batch_id)
+        if version is None:
             return
         newest = batch.agg(F.max("ingested_at")).first()[0]
-        attempt = incremental.apply_booking_batch(state, base, batch, batch_id, latest)
-        state.commit(batch_id, newest, attempt)
+        attempt = incremental.apply_booking_batch(state, base, batch, version, latest)
+        state.commit(version, newest, attempt, batch_id)
         if after is not None:
             after()
     return handle
@@ -106,12 +106,12 @@ def stream_slot_updates(spark: SparkSession, updates: DataFrame, slots: DataFram
     slot_ids = state.snapshot_once("slot_ids", slots.select("slot_id").distinct())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = state.latest()
-        if latest is not None and latest >= batch_id:
+        version, latest = state.begin(batch_id)
+        if version is None:
             return
         newest = batch.agg(F.max("ingested_at")).first()[0]
-        attempt = incremental.apply_slot_batch(state, slot_ids, batch, batch_id, latest)
-        state.commit(batch_id, newest, attempt)
+        attempt = incremental.apply_slot_batch(state, slot_ids, batch, version, latest)
+        state.commit(version, newest, attempt, batch_id)
 
     run_until_caught_up(updates, handle, checkpoint, every=every)
     return state
@@ -133,12 +133,12 @@ def run_first_sellout(updates: DataFrame, root: str, checkpoint: str) -> Version
     state = VersionedState(updates.sparkSession, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = state.latest()
-        if latest is not None and latest >= batch_id:
+        version, _ = state.begin(batch_id)
+        if version is None:
             return
         attempt = state.new_attempt()
-        state.write(batch_id, "first_sellout", batch, attempt)
-        state.commit(batch_id, None, attempt)
+        state.write(version, "first_sellout", batch, attempt)
+        state.commit(version, None, attempt, batch_id)
 
     run_until_caught_up(first_sellout_stream(updates), handle, checkpoint, output_mode="complete")
     return state
@@ -167,14 +167,15 @@ def hourly_change_counts_handler(state: VersionedState, late_limit: dt.timedelta
     (arrival order: ``ingested_at``, then ``change_id``). The running maximum
     is carried between micro-batches in the state; inside a micro-batch it is
     computed over range partitions of the batch (no single task orders the
-    whole batch). A window is marked emitted once its end passes
-    ``latest - late_limit``: no later change can reach it.
+    whole batch). Once a window's end passes ``latest - late_limit`` no later change can reach it: it
+    leaves the open counts and is written once, with the version that closed it.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = state.spark
-        latest = state.latest()
-        if latest is not None and latest >= batch_id:
+        version, latest = state.begin(batch_id)
+        if version is None:
             return
+        latest = state.same_stream(latest)
         counts = state.read(latest, "counts", COUNTS) if latest is not None else spark.createDataFrame([], COUNTS)
         carried = (state.read(latest, "high_water", HIGH_WATER).first() if latest is not None else None)
         carried_max = carried[0] if carried is not None else None
@@ -197,9 +198,11 @@ def hourly_change_counts_handler(state: VersionedState, late_limit: dt.timedelta
         else:
             closed = F.lit(False)
         attempt = state.new_attempt()
-        state.write(batch_id, "counts", merged.withColumn("emitted", closed), attempt)
-        state.write(batch_id, "high_water", spark.createDataFrame([(high,)], HIGH_WATER), attempt)
-        state.commit(batch_id, batch.agg(F.max("ingested_at")).first()[0], attempt)
+        merged = materialize(merged.withColumn("closed", closed))
+        state.write(version, "counts", merged.where(~F.col("closed")).drop("closed"), attempt)
+        state.write(version, "closed", merged.where("closed").drop("closed"), attempt)
+        state.write(version, "high_water", spark.createDataFrame([(high,)], HIGH_WATER), attempt)
+        state.commit(version, batch.agg(F.max("ingested_at")).first()[0], attempt, batch_id)
     return handle
 
 
@@ -213,13 +216,12 @@ def run_hourly_change_counts(changes: DataFrame, root: str, checkpoint: str,
 
 
 def hourly_counts(state: VersionedState, emitted_only: bool = False) -> DataFrame:
-    """The counted windows (all, or only those past the watermark)."""
+    """The counted windows: those past the watermark, each written once, and unless ``emitted_only`` the open ones."""
     v = state.latest()
-    counts = state.read(v, "counts", COUNTS) if v is not None else state.spark.createDataFrame([], COUNTS)
-    if emitted_only:
-        counts = counts.where("emitted")
-    return counts.select("window_start", "op", F.col("changes").cast("bigint").alias("changes")) \
-        .orderBy("window_start", "op")
+    counts = state.read_all("closed", COUNTS) if v is not None else state.spark.createDataFrame([], COUNTS)
+    if v is not None and not emitted_only:
+        counts = counts.unionByName(state.read(v, "counts", COUNTS))
+    return counts.select("window_start", "op", F.col("changes").cast("bigint").alias("changes")).orderBy("window_start", "op")
 
 
 # Combined log stream for the snapshot refresh -------------------------------------------
@@ -275,9 +277,6 @@ def refresh_snapshot_on_change(spark: SparkSession, events: DataFrame, slots: Da
     slot_ids = slot_base.select("slot_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = [s.latest() for s in (bookings_state, slots_state)]
-        if all(d is not None and d >= batch_id for d in done):
-            return
         newest = batch.agg(F.max("ingested_at")).first()[0]
         changes = batch.where(F.col("kind") == "booking").select(
             F.col("event_id").alias("change_id"), F.col("key").alias("reservation_id"), "op", "status",
@@ -285,12 +284,15 @@ def refresh_snapshot_on_change(spark: SparkSession, events: DataFrame, slots: Da
         updates = batch.where(F.col("kind") == "slot").select(
             F.col("event_id").alias("update_id"), F.col("key").alias("slot_id"), "remaining_capacity",
             "status", "changed_at", "ingested_at")
-        if done[0] is None or done[0] < batch_id:
-            attempt = incremental.apply_booking_batch(bookings_state, base, changes, batch_id, done[0])
-            bookings_state.commit(batch_id, newest, attempt)
-        if done[1] is None or done[1] < batch_id:
-            attempt = incremental.apply_slot_batch(slots_state, slot_ids, updates, batch_id, done[1])
-            slots_state.commit(batch_id, newest, attempt)
+        version, latest = bookings_state.begin(batch_id)
+        if version is not None:
+            attempt = incremental.apply_booking_batch(bookings_state, base, changes, version, latest)
+            bookings_state.commit(version, newest, attempt, batch_id)
+        version, latest = slots_state.begin(batch_id)
+        if version is not None:
+            attempt = incremental.apply_slot_batch(slots_state, slot_ids, updates, version, latest)
+            slots_state.commit(version, newest, attempt, batch_id)
+        # Also when the batch was applied before a stop: its snapshot may be missing.
         current_slots = incremental.current_slots(slots_state, slot_base)
         current_bookings = incremental.current_bookings(bookings_state, base)
         publish_daily_snapshot(current_slots, current_bookings, users, clock(), folder)

@@ -22,6 +22,8 @@ def slots(spark):
             for day in rnd.sample(range(1, 8), 7 if venue % 3 else 4):
                 left = 10 if venue == 11 else rnd.randint(0, 9)
                 rows.append((len(rows), venue, dt.date(2024, 1, day), time, 10, left, "AVAILABLE", None, None, None))
+    # Venue 10 is just like venue 9.
+    rows = [r for r in rows if r[1] != 10] + [(r[0] + 500, 10, *r[2:]) for r in rows if r[1] == 9]
     rows += [(900, 12, None, "18:00:00", 10, 0, "SOLD_OUT", None, None, None), (901, 12, dt.date(2024, 1, 1), None, 10, 0, "SOLD_OUT", None, None, None)]
     return spark.createDataFrame(rows, RESERVATION_SLOTS).cache()
 

@@ -63,3 +63,17 @@ def test_current_bookings_equal_batch_merge(spark, tables, scratch):
     merged = incremental.current_bookings(state, incremental.booking_base(res))
     expected = merge_reservation_changes(res, changes)
     assert sorted(merged.collect()) == sorted(expected.collect())
+
+
+def test_growing_export_equals_batch(spark, tables, scratch):
+    """Bookings reach the export after their changes, before them, or without any."""
+    res, changes = tables
+    root = os.path.join(scratch, "state")
+    secs = changes.withColumn("ingested_at_s", F.unix_timestamp(F.col("ingested_at").cast("timestamp")))
+    for part, cut in zip((5, 3, 1), [*_cutoffs(secs, 3), None]):
+        got = incremental.run_incremental_monthly(spark, res.where(F.col("reservation_id") % 7 >= part - 1), changes, root, until=cut)
+    assert [tuple(r) for r in got.collect()] == _expected(res, changes)
+    # More bookings without new changes are added too.
+    more = res.where("reservation_id IS NOT NULL").withColumn("reservation_id", F.col("reservation_id") + 10**9)
+    got = incremental.run_incremental_monthly(spark, res.unionByName(more), changes, root)
+    assert [tuple(r) for r in got.collect()] == _expected(res.unionByName(more), changes)

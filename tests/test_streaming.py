@@ -5,10 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from seatsense.operators.bookings import monthly_visitors
 from seatsense.operators.changes import merge_reservation_changes
 from seatsense.plans import incremental
 from seatsense.sources.schemas import RESERVATION_CHANGES, RESERVATIONS
+from seatsense.sources.sinks import read_dated_snapshot
+from seatsense.sources.tables import read_table
 from seatsense.streaming import changes as streams
 
 T0 = dt.datetime(2024, 1, 1, 12, 0)
@@ -91,3 +95,56 @@ def test_hourly_counts_drop_changes_older_than_the_limit(spark, scratch):
                    (T0 + dt.timedelta(days=4), "INSERT"): 1}
     emitted = {r["window_start"] for r in streams.hourly_counts(state, emitted_only=True).collect()}
     assert T0 in emitted and T0 + dt.timedelta(days=10) not in emitted
+
+
+def test_new_checkpoint_over_kept_state_loses_nothing(spark, scratch):
+    """A stream whose batch numbers start again is not taken for the one before."""
+    res = _bookings(spark)
+    staged, all_changes = _change_files(spark, os.path.join(scratch, "staged"))
+    for name, part in (("one", staged[:2]), ("two", staged[2:])):
+        feed = os.path.join(scratch, f"feed-{name}")
+        _arrive(scratch, part, feed)
+        stream = streams.read_log_stream(spark, feed, RESERVATION_CHANGES)
+        state = streams.stream_booking_changes(spark, stream, res, os.path.join(scratch, "state"), os.path.join(scratch, f"ckpt-{name}"))
+    assert sorted(streams.merged_bookings(state).collect()) == sorted(merge_reservation_changes(res, all_changes).collect())
+
+
+def test_closed_windows_are_written_once(spark, scratch):
+    """Made-up changes, one every third day; each file closes the windows more than a week back."""
+    rows = [(i, i, "UPDATE", "SUCCESS", 2, T0 + dt.timedelta(days=3 * i), T0 + dt.timedelta(days=3 * i)) for i in range(8)]
+    feed, root = os.path.join(scratch, "feed"), os.path.join(scratch, "state")
+    expected = {T0 + dt.timedelta(days=3 * i): 1 for i in range(8)}
+
+    def run(checkpoint):
+        stream = streams.read_log_stream(spark, feed, RESERVATION_CHANGES)
+        return streams.run_hourly_change_counts(stream, root, os.path.join(scratch, checkpoint))
+
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], RESERVATION_CHANGES).coalesce(1).write.parquet(os.path.join(scratch, f"s{i}"))
+        _arrive(scratch, [os.path.join(scratch, f"s{i}")], feed)
+        if i in (4, 7):
+            state = run("ckpt")
+    for state in (state, run("ckpt"), run("another")):
+        counts = streams.hourly_counts(state).collect()
+        assert len(counts) == len(expected) and {r["window_start"]: r["changes"] for r in counts} == expected
+        assert streams.hourly_counts(state, emitted_only=True).count() == 5
+
+
+def test_snapshot_missed_by_a_stop_is_published_on_restart(spark, data_root, scratch):
+    slots, res, users = (read_table(spark, os.path.join(data_root, "sf0.001"), t) for t in ("reservation_slots", "reservations", "users"))
+    staged, _ = _change_files(spark, os.path.join(scratch, "staged"))
+    feed, folder = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    _arrive(scratch, staged[:1], feed)
+
+    def run(clock):
+        events = streams.as_log_events(streams.read_log_stream(spark, feed, RESERVATION_CHANGES), None)
+        streams.refresh_snapshot_on_change(spark, events, slots, res, users, os.path.join(scratch, "state"), os.path.join(scratch, "ckpt"), folder, clock)
+
+    def stopped():
+        raise RuntimeError("stopped before publishing")
+
+    with pytest.raises(Exception, match="stopped before publishing"):
+        run(stopped)
+    assert not os.path.exists(folder)
+    run(lambda: T0)
+    assert [r["run_date"] for r in read_dated_snapshot(spark, folder).collect()] == [T0.date()]
