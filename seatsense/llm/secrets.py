@@ -33,6 +33,8 @@ ALLOWED = (r"^[0-9+/_-]+$", r"^(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
 CLASSES = ((r"^(?:[0-9a-f]+|[0-9A-F]+)$", 16), (r"^[A-Z2-7]+$", 32), (r"^(?:[a-z0-9]+|[A-Z0-9]+)$", 36), (r"", 64))
 #: Bits per character that a random window may fall short of what its class leads to expect.
 MARGIN = 0.25
+#: Spans are gathered in groups of so many, so a text with very many of them doesn't copy one ever longer list.
+GROUP = 128
 SPAN = "struct<start:int,rank:int,end:int,kind:string,found:string>"
 
 
@@ -46,7 +48,7 @@ def _spans(text: Column, pattern: str, kind: str, rank: int, value: Column | Non
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"),
                          (found if value is None else value).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    empty = F.array().cast(f"array<{SPAN}>")
 
     def add(state: Column, part: Column) -> Column:
         begin = state["at"] + F.length(part["gap"])
@@ -57,8 +59,14 @@ def _spans(text: Column, pattern: str, kind: str, rank: int, value: Column | Non
         return F.struct(end.alias("at"), F.when(keep, F.array_append(state["spans"], span))
                         .otherwise(state["spans"]).alias("spans"))
 
-    empty = F.array().cast(f"array<{SPAN}>")
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(parts, start, add, lambda s: s["spans"])).otherwise(empty)
+    def add_group(state: Column, group: Column) -> Column:
+        spans = F.aggregate(group, F.struct(state["at"].alias("at"), empty.alias("spans")), add)
+        return _let(spans, lambda new: F.struct(new["at"].alias("at"), F.array_append(state["groups"], new["spans"]).alias("groups")))
+
+    grouped = _let(parts, lambda all_parts: F.transform(F.sequence(F.lit(0), F.floor((F.size(all_parts) - 1) / GROUP).cast("int")),
+                                                        lambda i: F.slice(all_parts, i * GROUP + 1, F.lit(GROUP))))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("groups"))
+    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(grouped, start, add_group, lambda s: F.flatten(s["groups"]))).otherwise(empty)
 
 
 def expected_entropy(characters: int, length: int) -> float:
