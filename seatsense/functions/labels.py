@@ -97,11 +97,19 @@ def clean_double(text: Column, default: float = 0.0) -> Column:
     return F.when(F.isnan(value), F.lit(default)).otherwise(F.coalesce(value, F.lit(default)))
 
 
+def whole_number(number: Column, default: int = 0) -> Column:
+    """A number without its fraction (3.7 gives 3, -3.7 gives -3), else ``default``.
+
+    NULL, NaN, infinities and values beyond 64 bits give ``default``.
+    """
+    return F.coalesce(number.try_cast("decimal(38,18)").try_cast("bigint"), F.lit(default).cast("bigint"))
+
+
 def clean_integer(text: Column, default: int = 0) -> Column:
     """The integer a text denotes (optional sign, digits, single underscores), else ``default``.
 
     Text with a fraction, other characters, NULL, or a value beyond 64 bits
-    gives ``default``.
+    gives ``default``. For columns that hold numbers, see :func:`whole_number`.
     """
     s = strip_unicode(text.cast("string"))
     number = F.when(s.rlike(_INT_TEXT),

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
-from seatsense.functions.labels import (FEMALE_LABEL, MALE_LABEL, clean_double, clean_integer,
+from seatsense.functions.labels import (FEMALE_LABEL, MALE_LABEL, clean_double, clean_integer, whole_number,
                                         label_key, normalize_age_label, normalize_gender_label,
                                         strip_unicode)
 from seatsense.functions.rounding import percent_of
@@ -126,8 +127,10 @@ def clean_double_column(users: DataFrame, column: str = "age_group", default: fl
 
 
 def clean_integer_column(users: DataFrame, column: str = "age_group", default: int = 0) -> DataFrame:
-    """A text column coerced to 64-bit integers with a default, per user."""
-    return users.select("user_id", clean_integer(F.col(column), default).alias("value"))
+    """A column coerced to 64-bit integers with a default, per user: text is read, numbers lose their fraction."""
+    fractional = isinstance(users.schema[column].dataType, FractionalType)
+    clean = whole_number if fractional else clean_integer
+    return users.select("user_id", clean(F.col(column), default).alias("value"))
 
 
 def label_vocabulary_audit(users: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from seatsense.operators.customers import clean_integer_column
 from seatsense.functions.labels import (clean_double, clean_integer, normalize_age_label,
                                         normalize_gender_label)
 from seatsense.operators import bookings, customers, demand
@@ -208,6 +209,19 @@ def test_clean_integer_matches_python(spark):
         assert got[i] == _python_int(t), t
 
 
+@pytest.mark.parametrize("type_", ["float", "double", "decimal(12,3)"])
+def test_numbers_lose_their_fraction(spark, type_):
+    values = {0: 3.7, 1: 2.0, 2: -3.7, 3: None, 4: 0.0}
+    df = spark.createDataFrame(list(values.items()), "user_id int, x double").withColumn("x", F.col("x").cast(type_))
+    got = {r["user_id"]: r["value"] for r in clean_integer_column(df, "x", default=-1).collect()}
+    assert got == {i: -1 if v is None else int(v) for i, v in values.items()}
+
+
+def test_numbers_without_an_integer_give_the_default(spark):
+    df = spark.createDataFrame([(0, float("nan")), (1, float("inf")), (2, -1e30)], "user_id int, x double")
+    assert {r["value"] for r in clean_integer_column(df, "x", default=7).collect()} == {7}
+
+
 @pytest.mark.parametrize("male,female,text", [
     (50.4, 49.6, "남녀 고객이 고르게 방문하고 있어요."),
     (50.5, 49.5, "남성 고객 비율이 높은 편이에요."),
