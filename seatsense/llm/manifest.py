@@ -59,7 +59,8 @@ def _beside(levels: Column, place: Column) -> Column:
         node = F.call_function("shiftright", place, i)
         sibling = F.substring(level, node.bitwiseXOR(F.lit(1)) * DIGEST + 1, F.lit(DIGEST))
         left = node % 2 == 1
-        return F.struct(F.when(left, sibling).otherwise("").alias("before"), F.when(left, "").otherwise(sibling).alias("after"))
+        # As bytes, proofs take half the room.
+        return F.struct(F.unhex(F.when(left, sibling).otherwise("")).alias("before"), F.unhex(F.when(left, "").otherwise(sibling)).alias("after"))
 
     return F.transform(F.slice(levels, F.lit(1), F.size(levels) - 1), on_level)
 
@@ -77,7 +78,7 @@ def _proven(nodes: DataFrame) -> DataFrame:
                                  F.concat(levels, F.array(_parents(F.element_at(levels, -1))))).otherwise(levels))
     blocks = stored(blocks.withColumn("levels", grown), "blocks")
     if blocks.where(F.col("size") > BLOCK).isEmpty():
-        blocks = blocks.withColumn("root", top).withColumn("above", F.array().cast("array<struct<before:string,after:string>>"))
+        blocks = blocks.withColumn("root", top).withColumn("above", F.array().cast("array<struct<before:binary,after:binary>>"))
     else:
         roots = blocks.select("tree", F.col("block").alias("position"), F.ceil(F.col("size") / BLOCK).alias("size"),
                               F.col("block").alias("item"), top.alias("digest"))
@@ -106,14 +107,18 @@ def manifest(docs: DataFrame) -> DataFrame:
                     F.col("whole").alias("root"), F.concat("proof", "above").alias("proof")))
 
 
+def _text(digest: Column) -> Column:
+    return F.lower(F.hex(digest))
+
+
 def proof_digest(proof: Column) -> Column:
     """One digest over all digests of a proof, from the leaf up."""
-    return F.sha2(F.array_join(F.transform(proof, lambda s: F.concat(s["before"], s["after"])), ""), 256)
+    return F.sha2(F.array_join(F.transform(proof, lambda s: _text(F.concat(s["before"], s["after"]))), ""), 256)
 
 
 def folded(leaf: Column, proof: Column) -> Column:
     """The root that a leaf leads to by its proof."""
-    return F.aggregate(proof, leaf, lambda node, s: F.sha2(F.concat(s["before"], node, s["after"]), 256))
+    return F.aggregate(proof, leaf, lambda node, s: F.sha2(F.concat(_text(s["before"]), node, _text(s["after"])), 256))
 
 
 def check_documents(received: DataFrame, published: DataFrame) -> DataFrame:
