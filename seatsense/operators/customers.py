@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
-from seatsense.functions.labels import (FEMALE_LABEL, MALE_LABEL, clean_double, clean_integer, whole_number,
-                                        label_key, normalize_age_label, normalize_gender_label,
-                                        strip_unicode)
+from seatsense.functions.labels import (FEMALE_LABEL, MALE_LABEL, clean_double, clean_integer, label_key,
+                                        normalize_age_label, normalize_gender_label, strip_unicode, whole_number)
 from seatsense.functions.rounding import percent_of
 from seatsense.operators import bookings
 from seatsense.session import materialize
