@@ -2,88 +2,86 @@
 
 The model is a bigram model with stupid backoff: a word's score is how often its pair
 with the word before is seen in other documents, over how often that word is seen;
-an unseen pair falls back to the word's own share, discounted. Words are told apart by
-64-bit hashes, and their counts are a table that grows with the vocabulary.
-Pairs are exploded per document, partitioned by their words, and meet their corpus count
-there; then each needs the count of one of its words, which is joined by hash.
-Very frequent words would make hot keys. Their exact counts, and those of pairs of the
-most common, are tables of limited size in every task, so they never enter a shuffle.
+an unseen pair falls back to the word's own share, discounted. Words and pairs are told
+apart by 64-bit hashes.
+
+Documents are spread over blocks of limited size. Each block counts its words and pairs
+and sends every distinct one once to the range of hashes that it belongs to; there the
+counts of all blocks are summed up, and each block gets back the totals of what it sent,
+in the same order. So the most frequent word costs no more than one entry for each block,
+nothing is broadcast, and an entry takes little more than its hash in the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatsense.llm.batches import Words, mixed, slices
 from seatsense.llm.storage import read_corpus, ship_package, stored
-from seatsense.llm.tables import summed_table, table_chunks
 
-#: Words that make up at least one in so many are frequent, so there are never more than that.
-FREQUENT = 1 << 16
-COMMON = 1 << 10
+#: Mean size of a block's texts. There are as many ranges of hashes as blocks.
+BLOCK_BYTES = 8 << 20
 BACKOFF = 0.4
 
 
-def _hashed(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Document and 64-bit hash of each word, A-Z lowered."""
-    words = Words(raw, offsets, lower=True)
-    return words.doc, words.hash.view(np.int64)
-
-
-def word_counts(rows: DataFrame) -> DataFrame:
-    """``word`` (its hash) and ``times`` for every word of the second column of ``rows``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, raw, offsets in slices(batch.column(1)):
-                word, times = np.unique(_hashed(raw, offsets)[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(times, pa.int64())], ["word", "times"])
-
-    return rows.mapInArrow(run, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
-
-
-class FrequentWords:
-    """Exact counts of the frequent words; the COMMON most frequent have a ``rank``, others -1."""
-
-    def __init__(self, word: np.ndarray, times: np.ndarray):
-        order = np.argsort(word)
-        self.word, self.times = np.r_[word[order], np.iinfo(np.int64).max], np.r_[times[order], 0]
-        self.rank = np.full(len(self.word), -1)
-        top = np.argsort(-self.times[:-1], kind="stable")[:COMMON]
-        self.rank[top] = np.arange(len(top))
-
-    def find(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (0 if not frequent) and rank of each word."""
-        at = np.searchsorted(self.word, word)
-        here = self.word[at] == word
-        return np.where(here, self.times[at], 0), np.where(here, self.rank[at], -1)
-
-
-def _common_pairs(rows: DataFrame, frequent: FrequentWords) -> np.ndarray:
-    """How often each pair of common words occurs, by their ranks."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COMMON * COMMON, np.int64)
-        for batch in batches:
-            for _, raw, offsets in slices(batch.column(1)):
-                doc, word = _hashed(raw, offsets)
-                rank = frequent.find(word)[1]
-                both = (doc[1:] == doc[:-1]) & (rank[1:] >= 0) & (rank[:-1] >= 0)
-                np.add.at(counts, (rank[:-1] * COMMON + rank[1:])[both], 1)
-        yield pa.RecordBatch.from_arrays([*table_chunks(counts)], ["chunk", "counts"])
-
-    return summed_table(rows.mapInArrow(run, "chunk int, counts binary"), COMMON * COMMON).astype(np.int64)
-
-
-def _pairs(doc: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of the first word of each distinct pair of each document, and how often the pair is there."""
-    first = np.flatnonzero(doc[1:] == doc[:-1])
-    before, after, of = word[first].view(np.uint64), word[first + 1].view(np.uint64), doc[first].astype(np.uint64)
-    _, at, own = np.unique(mixed(mixed(before + mixed(of + np.uint64(1))) + after), return_index=True, return_counts=True)
-    return first[at], own
+def _ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Document and hash of each word, A-Z lowered; place of the first word, and hash, of each pair inside a document."""
+    docs, words = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for first, raw, offsets in slices(pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.string())):
+        found = Words(raw, offsets, lower=True)
+        docs.append(found.doc + first)
+        words.append(found.hash)
+    doc, word = np.concatenate(docs), np.concatenate(words)
+    at = np.flatnonzero(doc[1:] == doc[:-1])
+    return doc, word, at, mixed(mixed(word[at] + np.uint64(1)) + word[at + 1])
+
+
+def _block_counts(blocks: int):
+    """For one block: its distinct words and pairs with their counts, one row for each range of hashes."""
+    def run(texts: pa.Table) -> pa.Table:
+        _, word, _, pair = _ngrams(texts["text"])
+        keys, times = np.unique(np.concatenate([word, pair]), return_counts=True)
+        part = ((keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+        parts, starts = np.unique(part, return_index=True)
+        ends = np.r_[starts[1:], len(keys)].astype(np.int64)
+        return pa.table({"block": pa.array([texts["block"][0].as_py()] * len(parts), pa.int64()), "part": pa.array(parts, pa.int64()),
+                         "keys": pa.array([keys[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+                         "times": pa.array([times[a:b].astype(np.uint32).tobytes() for a, b in zip(starts, ends)], pa.binary())})
+    return run
+
+
+def _joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The numbers of all rows of a binary column, one row after another."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def _totals(sent: pa.Table) -> pa.Table:
+    """For one range of hashes: the corpus totals of the entries that each block sent, in the order sent."""
+    _, entry = np.unique(_joined(sent["keys"], np.uint64), return_inverse=True)
+    totals = np.bincount(entry, _joined(sent["times"], np.uint32)).astype(np.uint64)[entry]
+    ends = np.cumsum([len(k) // 8 for k in sent["keys"].to_pylist()])
+    return pa.table({"block": sent["block"], "part": sent["part"],
+                     "totals": pa.array([t.tobytes() for t in np.split(totals, ends[:-1])], pa.binary())})
+
+
+def _block_scores(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """For one block: number of words and sum of log scores of each text, and how many of these lack the corpus size."""
+    doc, word, at, pair = _ngrams(texts["text"])
+    totals = _joined(answers.sort_by("part")["totals"], np.uint64).astype(np.int64)
+    _, entry = np.unique(np.concatenate([word, pair]), return_inverse=True)
+    times, seen = totals[entry[:len(word)]], totals[entry[len(word):]]
+    _, same, own = np.unique(mixed(pair + mixed(doc[at].astype(np.uint64))), return_inverse=True, return_counts=True)
+    others = seen - own[same]
+    score, alone = np.log(times), np.ones(len(word), bool)
+    alone[at + 1] = others == 0
+    score[at + 1] = np.where(others > 0, np.log(np.maximum(others, 1) / times[at]), np.log(BACKOFF * times[at + 1]))
+    n = texts.num_rows
+    return pa.table({"doc_id": texts["doc_id"], "n_words": pa.array(np.bincount(doc, minlength=n), pa.int64()),
+                     "score": pa.array(np.bincount(doc, score, n), pa.float64()),
+                     "alone": pa.array(np.bincount(doc[alone], minlength=n), pa.int64())})
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -93,63 +91,17 @@ def score_documents(docs: DataFrame) -> DataFrame:
     together. Without words, or with NULL text, ``score`` is NULL.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    counts = stored(word_counts(rows), "word-counts")
-    size = counts.agg(F.sum("times")).first()[0] or 0
-    top = counts.where(F.col("times") * FREQUENT >= size).toArrow()
-    frequent = FrequentWords(*(top[c].to_numpy().astype(np.int64) for c in ("word", "times")))
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, _common_pairs(rows, frequent)))
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs with their count, and one row per text with its first word, minus its length, and the score of common pairs."""
-        frequent, common = shared.value
-        for batch in batches:
-            ids = batch.column(0)
-            for first, raw, offsets in slices(batch.column(1)):
-                doc, word = _hashed(raw, offsets)
-                n = len(offsets) - 1
-                at, own = _pairs(doc, word)
-                times, rank = frequent.find(word)
-                usual = (rank[at] >= 0) & (rank[at + 1] >= 0)
-                here, mine = at[usual], own[usual]
-                others = common[rank[here] * COMMON + rank[here + 1]] - mine
-                score = mine * np.log(np.where(others > 0, others / times[here], BACKOFF * times[here + 1] / size))
-                begins = np.zeros(n, np.int64)
-                starts = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]]) if len(doc) else np.zeros(0, np.int64)
-                begins[doc[starts]] = word[starts]
-                at, own = at[~usual], own[~usual]
-                yield pa.RecordBatch.from_arrays([
-                    ids.take(pa.array(first + np.r_[doc[at], np.arange(n)])),
-                    pa.array(np.r_[word[at], first + np.arange(n)]), pa.array(np.r_[word[at + 1], begins]),
-                    pa.array(np.r_[own, -np.bincount(doc, minlength=n)].astype(np.int32)),
-                    pa.array(np.r_[np.zeros(len(at)), np.bincount(doc[here], score, n)])], ["doc_id", "before", "word", "n", "score"])
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Scores without the logarithm of the one word count that each row needs, unless that word is frequent."""
-        frequent = shared.value[0]
-        for batch in batches:
-            before, word, n, total, score = (batch.column(i).to_numpy() for i in range(1, 6))
-            n = n.astype(np.int64)
-            pair, seen = n > 0, (n > 0) & (total > n)
-            factor = np.where(seen, -n, np.where(pair, n, np.sign(-n)))
-            score = score + np.where(seen, n * np.log(np.where(seen, total - n, 1)),
-                                     factor * np.log(np.where(pair, BACKOFF, 1.0) / max(size, 1)))
-            needed = np.where(seen, before, word)
-            times = frequent.find(needed)[0]
-            score += factor * np.log(np.maximum(times, 1))
-            done = (times > 0) | (factor == 0)
-            # Finished rows need no count; any keys do that spread them evenly.
-            needed = np.where(done, mixed(np.arange(len(n), dtype=np.uint64)).view(np.int64), needed)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.where(pair, 0, -n)), pa.array(score), pa.array(needed),
-                                              pa.array(np.where(done, 0, factor))], ["doc_id", "n_words", "score", "needed", "factor"])
-
-    total = F.sum(F.greatest("n", F.lit(0))).over(Window.partitionBy("before", "word"))
-    rated = (rows.mapInArrow(explode, "doc_id long, before long, word long, n int, score double")
-             .select("doc_id", "before", "word", "n", total.alias("total"), "score")
-             .mapInArrow(rate, "doc_id long, n_words long, score double, needed long, factor long"))
-    rest = F.when(F.col("factor") != 0, F.col("factor") * F.log("times")).otherwise(F.lit(0.0))
-    return (rated.join(counts, F.col("needed") == F.col("word"), "left")
-            .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum(F.col("score") + rest).alias("sum"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = 1 + size // BLOCK_BYTES
+    texts = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
+                        F.col("doc_id").cast("long").alias("doc_id"), "text").groupBy("block")
+    counts = texts.applyInArrow(_block_counts(blocks), "block long, part long, keys binary, times binary")
+    answers = counts.groupBy("part").applyInArrow(_totals, "block long, part long, totals binary")
+    scores = stored(texts.cogroup(answers.groupBy("block")).applyInArrow(
+        _block_scores, "doc_id long, n_words long, score double, alone long"), "document-scores")
+    words = scores.agg(F.sum("n_words")).first()[0] or 1
+    total = F.sum("score") - F.sum("alone") * F.log(F.lit(float(words)))
+    return (scores.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), total.alias("sum"))
             .select("doc_id", "n_words", F.try_divide("sum", "n_words").alias("score")))
 
 
