@@ -46,8 +46,8 @@ def last_booking_change(changes: DataFrame) -> DataFrame:
             .agg(F.max(F.struct("changed_at", "change_id", "op", "status", "party_size")).alias("last")))
 
 
-def apply_booking_changes(base: DataFrame, last: DataFrame) -> DataFrame:
-    """Upsert winning changes (``last_booking_change``) into one-row-per-booking ``base``.
+def apply_booking_changes(base: DataFrame, last: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Upsert winning changes (``last_booking_change``) into one-row-per-booking ``base``, with more of its columns in ``also``.
 
     A DELETE removes the booking; any other change sets status and party size
     (NULL stays NULL) and ``updated_at``; a change for an unknown booking
@@ -55,7 +55,7 @@ def apply_booking_changes(base: DataFrame, last: DataFrame) -> DataFrame:
     on ``reservation_id`` by their aggregations, so the outer join adds no
     shuffle.
     """
-    b = base.select(*MERGED_BOOKING_COLUMNS)
+    b = base.select(*MERGED_BOOKING_COLUMNS, *also)
     joined = b.join(last, "reservation_id", "full_outer")
     changed = F.col("last").isNotNull()
     out = joined.where(~changed | ~is_delete(F.col("last.op")))
@@ -63,13 +63,13 @@ def apply_booking_changes(base: DataFrame, last: DataFrame) -> DataFrame:
         "reservation_id", "user_id", "slot_id", "reservation_date",
         F.when(changed, F.col("last.party_size")).otherwise(F.col("party_size")).alias("party_size"),
         F.when(changed, F.col("last.status")).otherwise(F.col("status")).alias("status"),
-        F.when(changed, F.col("last.changed_at")).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(changed, F.col("last.changed_at")).otherwise(F.col("updated_at")).alias("updated_at"), *also,
     )
 
 
-def merge_reservation_changes(reservations: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each booking's current state after applying the change log to the deduplicated export."""
-    return apply_booking_changes(dedupe_bookings(reservations), last_booking_change(changes))
+def merge_reservation_changes(reservations: DataFrame, changes: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Each booking's current state after applying the change log to the deduplicated export, with more of its columns in ``also``."""
+    return apply_booking_changes(dedupe_bookings(reservations), last_booking_change(changes), also)
 
 
 def last_slot_update(updates: DataFrame) -> DataFrame:

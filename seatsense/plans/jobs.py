@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatsense.operators import (alternatives, bookings, changes, cohorts, comparables, customers, demand, estimates, models,
-                                 quality)
+                                 overlaps, quality)
 from seatsense.plans import figures, incremental, publishing, report, snapshots
 from seatsense.plans.report import BOOKING_COLUMNS, SLOT_COLUMNS, USER_COLUMNS, full_report
 from seatsense.session import work_path
@@ -201,6 +201,12 @@ def guest_retention_cohorts_job(spark: SparkSession, source_dir: str) -> DataFra
     return cohorts.guest_retention_cohorts(_bookings(spark, source_dir, ["user_id", "reservation_date", "status"]))
 
 
+def double_booked_guests_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of current bookings of one guest that overlap in time."""
+    current = changes.merge_reservation_changes(_bookings(spark, source_dir), _changes(spark, source_dir), ("reservation_time",))
+    return overlaps.double_booked_guests(current)
+
+
 def top_users_by_visits_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 users with the most visitors."""
     return bookings.top_users_by_visits(
