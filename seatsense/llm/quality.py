@@ -4,7 +4,8 @@ Each document gets a vector of transformed statistics. For every language and
 source the minimum-covariance-determinant estimate (mean and covariance of the
 most concentrated share of documents) is found by repeated concentration
 steps over all documents; each step is one aggregation of moments with map-side
-combining. Documents far from the centre by Mahalanobis distance are rejected,
+combining. Estimates of small sources lean on those of their language and of all
+documents, by a weight that falls steadily with their size. Documents far from the centre by Mahalanobis distance are rejected,
 besides those that fail two fixed rules on length and repetition.
 """
 
@@ -28,8 +29,9 @@ _CODE_POINT = (np.arange(256) & 0xC0) != 0x80
 #: Share of a group's documents that the estimates rest on.
 CORE = 0.75
 STEPS = 4
-#: Groups with fewer documents are judged by the estimate of a wider group.
-GROUP_DOCUMENTS = 200
+#: Documents that the estimate of the next wider group counts for: a source with as many
+#: is judged half by its own estimate, a larger one more so.
+WIDER_DOCUMENTS = 100
 #: Squared distance from which a document is an outlier: the 99.99 % quantile of the
 #: chi-square distribution with one degree of freedom for each of the six statistics.
 CUTOFF = 27.86
@@ -110,58 +112,57 @@ def _distance(names: list[str]) -> Column:
                F.lit(0.0))
 
 
-def _inverted(moments: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centre and inverse covariance of each group from its sums, with floors on the variances."""
+def _blended(moments: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Centre and inverse covariance of each group from its sums and those of its wider groups.
+
+    From the widest to the group itself, each estimate is mixed with the mixture so far;
+    floors on the variances come last.
+    """
     floors = np.square(list(FLOORS.values()))
     p = len(floors)
     for rows in moments:
-        out = []
-        for n, sums, products in zip(rows["n"], rows["sums"], rows["products"]):
-            centre = np.asarray(sums) / n
-            spread = np.asarray(products).reshape(p, p) / n - np.outer(centre, centre)
-            out.append((centre, np.linalg.inv(1.5 * spread + np.diag(floors)).ravel()))
-        yield pd.DataFrame({"of_group": rows["of_group"], "centre": [c for c, _ in out], "inverse": [i for _, i in out]})
-
-
-def _placed(sound: DataFrame) -> DataFrame:
-    """The group that judges each source (``_own``) of a language, and all groups whose estimates its documents enter.
-
-    From narrow to wide: the source itself, the language's small sources together, the whole
-    language, all documents. The first with GROUP_DOCUMENTS documents is taken, or else the last.
-    """
-    sizes = stored(sound.groupBy("_lang", "_own").agg(F.count(F.lit(1)).alias("n")), "group-sizes")
-    small = F.when(F.col("n") < GROUP_DOCUMENTS, F.col("n"))
-    languages = sizes.groupBy(F.col("_lang").alias("of_lang")).agg(F.sum("n").alias("in_lang"), F.sum(small).alias("in_pool"))
-    pool, whole = F.concat("_lang", F.lit("/*")), F.concat("_lang", F.lit("/**"))
-    group = (F.when(F.col("n") >= GROUP_DOCUMENTS, F.col("_own")).when(F.col("in_pool") >= GROUP_DOCUMENTS, pool)
-             .when(F.col("in_lang") >= GROUP_DOCUMENTS, whole).otherwise("*"))
-    placed = stored(sizes.join(languages, F.col("_lang") == F.col("of_lang"))
-                    .select(F.col("_own").alias("placed"), group.alias("_group"), whole.alias("whole")), "groups")
-    used = placed.select(F.col("_group").alias("used")).distinct()
-    enters = (placed.select("placed", "_group", F.explode(F.array_distinct(F.array("_group", "whole", F.lit("*")))).alias("wider"))
-              .join(used, F.col("wider") == F.col("used")))
-    return stored(enters.groupBy("placed", "_group").agg(F.collect_set("used").alias("enters")), "placed-groups")
+        centres, inverses = [], []
+        for levels in rows["levels"]:
+            centre, spread = np.zeros(p), np.zeros((p, p))
+            known = 0.0
+            for level in levels:
+                mean = np.asarray(level["sums"]) / level["n"]
+                own = np.asarray(level["products"]).reshape(p, p) / level["n"] - np.outer(mean, mean)
+                share = level["n"] / (level["n"] + known)
+                centre, spread = centre + share * (mean - centre), spread + share * (own - spread)
+                known = WIDER_DOCUMENTS
+            centres.append(centre)
+            inverses.append(np.linalg.inv(1.5 * spread + np.diag(floors)).ravel())
+        yield pd.DataFrame({"of_group": rows["of_group"], "centre": centres, "inverse": inverses})
+
+
+def _estimates(moments: DataFrame) -> DataFrame:
+    """Estimates of all groups from their moments: sources (``lang/source``), languages (``lang``) and all documents (``*``)."""
+    moments = stored(moments.select("of_group", F.struct("n", "sums", "products").alias("level")), "moments")
+    language = moments.select(F.col("of_group").alias("lang_group"), F.col("level").alias("of_lang"))
+    everything = moments.where(F.col("of_group") == "*").select(F.col("level").alias("of_all"))
+    is_source = F.contains("of_group", F.lit("/"))
+    wider = F.when(is_source, F.substring_index("of_group", "/", 1))
+    levels = F.array_compact(F.array(F.when(F.col("of_group") != "*", F.col("of_all")), "of_lang", "level"))
+    return (moments.join(language, wider == F.col("lang_group"), "left").crossJoin(F.broadcast(everything))
+            .select("of_group", levels.alias("levels"))
+            .mapInPandas(_blended, "of_group string, centre array<double>, inverse array<double>"))
 
 
 def judge(statistics: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``distance`` and ``kept`` to rows from :func:`with_statistics`.
 
-    The input needs ``lang`` and ``source``; NULL is a value like others. A source with
-    fewer than GROUP_DOCUMENTS documents of a language is judged by a wider group, so every
-    row that passes the base rules has a ``distance``. Rows that fail them are never kept and
-    don't enter the estimates.
+    The input needs ``lang`` and ``source``; NULL is a value like others. Every row that passes
+    the base rules has a ``distance``, however few documents its source has. Rows that fail them
+    are never kept and don't enter the estimates.
     """
     names, vector = list(FLOORS), _vector()
-    rows = statistics.withColumn("base_failed", fails_base_rules())
     lang, source = (F.coalesce(F.hex(c), F.lit("-")) for c in ("lang", "source"))
-    rows = rows.withColumn("_lang", lang).withColumn("_own", F.concat_ws("/", lang, source))
-    placed = _placed(rows.where(~F.col("base_failed")))
-    rows = rows.join(placed, F.col("_own") == F.col("placed"), "left").drop("_lang", "_own", "placed")
-    points = rows.where(~F.col("base_failed")).select(F.explode("enters").alias("_group"), *[vector[c].alias(c) for c in names])
-    rows = rows.drop("enters")
-    points = stored(points, "statistic-vectors")
-    groups = points.groupBy(F.col("_group").alias("of_group"))
-    middle = groups.agg(F.count(F.lit(1)).alias("n"), F.array(*[F.percentile_approx(c, 0.5) for c in names]).alias("centre"))
+    rows = statistics.withColumns({"base_failed": fails_base_rules(), "_group": F.concat_ws("/", lang, source)})
+    groups = F.array("_group", F.substring_index("_group", "/", 1), F.lit("*"))
+    points = stored(rows.where(~F.col("base_failed")).select(F.explode(groups).alias("_group"), *[vector[c].alias(c) for c in names]),
+                    "statistic-vectors")
+    middle = points.groupBy(F.col("_group").alias("of_group")).agg(F.array(*[F.percentile_approx(c, 0.5) for c in names]).alias("centre"))
     eye = [F.lit(1 / v**2 if i == j else 0.0) for i, v in enumerate(FLOORS.values()) for j in range(len(names))]
     fit = stored(middle.select("of_group", "centre", F.array(*eye).alias("inverse")), "centres")
     for _ in range(STEPS):
@@ -171,7 +172,7 @@ def judge(statistics: DataFrame) -> DataFrame:
         moments = core.groupBy("of_group").agg(
             F.count(F.lit(1)).alias("n"), F.array(*[F.sum(c) for c in names]).alias("sums"),
             F.array(*[F.sum(F.col(a) * F.col(b)) for a in names for b in names]).alias("products"))
-        fit = stored(moments.mapInPandas(_inverted, "of_group string, centre array<double>, inverse array<double>"), "estimates")
+        fit = stored(_estimates(moments), "estimates")
     measured = rows.withColumns({c: vector[c] for c in names}).join(fit, F.col("_group") == F.col("of_group"), "left")
     distance = F.when(~F.col("base_failed"), _distance(names))
     return (measured.withColumn("distance", distance)
