@@ -14,11 +14,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatsense.operators import (alternatives, bookings, changes, cohorts, comparables, customers, demand, estimates, models,
-                                 overlaps, quality)
+from seatsense.operators import (alternatives, audit, bookings, changes, cohorts, comparables, customers, demand, disclosure, estimates,
+                                 models, overlaps, quality, waiting)
 from seatsense.plans import figures, incremental, publishing, report, snapshots
 from seatsense.plans.report import BOOKING_COLUMNS, SLOT_COLUMNS, USER_COLUMNS, full_report
 from seatsense.session import work_path
+from seatsense.sources.schemas import TABLES
 from seatsense.sources.sinks import new_run_path, write_table
 from seatsense.sources.tables import read_table
 
@@ -207,6 +208,21 @@ def double_booked_guests_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return overlaps.double_booked_guests(current)
 
 
+def pending_booking_decisions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which pending bookings the free seats of their slots can take."""
+    current = changes.merge_reservation_changes(_bookings(spark, source_dir), _changes(spark, source_dir), ("created_at",))
+    slots = changes.merge_slot_updates(_slots(spark, source_dir, changes.MERGED_SLOT_COLUMNS), _updates(spark, source_dir))
+    return waiting.pending_booking_decisions(current, slots)
+
+
+def publishable_visitor_statistics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visitor figures by venue, month, age and gender that rest on at least five guests."""
+    columns = ["reservation_id", "user_id", "slot_id", "reservation_date", "party_size", "status"]
+    return disclosure.publishable_visitor_statistics(
+        _bookings(spark, source_dir, columns), _slots(spark, source_dir, ["slot_id", "venue_id"]),
+        _users(spark, source_dir, ["user_id", "age_group", "gender"]))
+
+
 def top_users_by_visits_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 users with the most visitors."""
     return bookings.top_users_by_visits(
@@ -369,6 +385,11 @@ def load_users_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return _users(spark, source_dir, ["user_id", "age_group", "gender"])
 
 
+def source_table_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completeness of every column of the five tables, and references without a target."""
+    return audit.source_table_audit({name: read_table(spark, source_dir, name) for name in TABLES})
+
+
 # Change logs --------------------------------------------------------------------
 
 def dedupe_reservation_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
