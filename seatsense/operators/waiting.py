@@ -41,7 +41,8 @@ def pending_booking_decisions(bookings: DataFrame, slots: DataFrame) -> DataFram
 
     queues = _may_fit(waiting).groupBy("slot_id").agg(
         F.min("seats").alias("seats"), F.sort_array(F.collect_list(F.struct("turn", "party_size"))).alias("queue"))
-    start = F.struct(F.col("seats").alias("free"), F.expr("slice(transform(queue, b -> struct(b.turn AS turn, 0 AS left)), 1, 0)").alias("confirmed"))
+    none_yet = F.slice(F.transform("queue", lambda b: F.struct(b["turn"].alias("turn"), F.lit(0).alias("left"))), 1, 0)
+    start = F.struct(F.col("seats").alias("free"), none_yet.alias("confirmed"))
 
     def decide(state, booking):
         left = state["free"] - booking["party_size"]

@@ -286,6 +286,13 @@ def customer_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
                                   _bookings(spark, source_dir, BOOKING_COLUMNS))
 
 
+def visitor_report_by_venue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer section for every venue, from its own bookings."""
+    return report.visitor_report_by_venue(
+        _bookings(spark, source_dir, ["user_id", "slot_id", "party_size", "status"]),
+        _slots(spark, source_dir, ["slot_id", "venue_id"]), _users(spark, source_dir, ["user_id", "age_group", "gender"]))
+
+
 def normalize_age_labels_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every user's standard age label."""
     return customers.normalize_age_labels(_users(spark, source_dir, ["user_id", "age_group"]))

@@ -33,7 +33,7 @@ from seatsense.functions.rounding import exact_ratio_rounded, percent_of
 from seatsense.operators import customers
 from seatsense.operators.bookings import filter_successful_bookings
 from seatsense.operators.demand import demand_partials, rollup_demand, time_slot_rows, weekday_rows
-from seatsense.session import materialize_all
+from seatsense.session import materialize, materialize_all
 
 GENERATED_AT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -241,6 +241,29 @@ def customer_insight(users: DataFrame, reservations: DataFrame) -> DataFrame:
     return customer_report(users, reservations).select("insight")
 
 
+def visitor_report_by_venue(reservations: DataFrame, slots: DataFrame, users: DataFrame) -> DataFrame:
+    """The customer section for every venue, drawn from its successful bookings instead of all registered users.
+
+    Each booking counts with its guest's standard labels ('None' and 'NONE' if the guest is unknown), so the shares are
+    rounded once. Bookings without a known slot are left out. Bookings are counted per slot and guest before
+    they meet slots and users, so neither a large venue nor the shared walk-in account is a hot key.
+    """
+    per_slot = (filter_successful_bookings(reservations).groupBy("slot_id", "user_id", "party_size")
+                .agg(F.count(F.lit(1)).alias("bookings")))
+    per_guest = (per_slot.join(slots.select("slot_id", "venue_id"), "slot_id")
+                 .groupBy("venue_id", "user_id", "party_size").agg(F.sum("bookings").alias("bookings")))
+    per_spelling = (per_guest.join(users.select("user_id", "age_group", "gender"), "user_id", "left")
+                    .groupBy("venue_id", "age_group", "gender", "party_size").agg(F.sum("bookings").alias("bookings")))
+    counted = materialize(per_spelling.select(
+        "venue_id", "party_size", "bookings", normalize_age_label(F.col("age_group")).alias("age_key"),
+        normalize_gender_label(F.col("gender")).alias("gender_key")))
+    by = ["venue_id"]
+    guests = counted.select(*by, *USER_KEYS, F.col("age_key").alias("age_spelling"), F.col("gender_key").alias("gender_spelling"),
+                            F.col("bookings").alias("users"))
+    sizes = counted.select(*by, "party_size", "bookings", (F.col("party_size").cast("long") * F.col("bookings")).alias("visitors"))
+    return _assemble(counted.select(*by).distinct(), customer_parts(guests, sizes, by), by).select(*by, *_customer_fields())
+
+
 def report_document(report: DataFrame, run_date: dt.date | None = None) -> DataFrame:
     """``(run_date, document)``: the report row as JSON text with NULL fields kept as null."""
     fields = ["generated_at", "time_slot", "day_slot", "monthly", "report"]
