@@ -356,6 +356,11 @@ def daily_analysis_snapshot_job(spark: SparkSession, source_dir: str) -> DataFra
                                              _out(spark, "analysis", source_dir))
 
 
+def report_by_venue_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish every venue's document for :data:`DEFAULT_AS_OF` beside the day's snapshot."""
+    return snapshots.publish_venue_documents(_slots(spark, source_dir), DEFAULT_AS_OF, _out(spark, "analysis", source_dir))
+
+
 def local_report_file_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the report as one JSON file in the work folder; return its path and summary."""
     return snapshots.local_report_file(spark, source_dir, DEFAULT_AS_OF,

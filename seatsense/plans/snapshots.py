@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seatsense.operators.demand import MEASURE_COLUMNS
-from seatsense.plans.report import (BOOKING_COLUMNS, BOOKING_KEYS, GENERATED_AT_FORMAT, SLOT_COLUMNS,
-                                    SLOT_KEYS, USER_COLUMNS, USER_KEYS, booking_partials, full_report,
+from seatsense.functions.calendar import timestamp_literal
+from seatsense.operators.demand import MEASURE_COLUMNS, report_by_venue
+from seatsense.plans.report import (BOOKING_COLUMNS, BOOKING_KEYS, DAY_ROW, GENERATED_AT_FORMAT, SLOT_COLUMNS,
+                                    SLOT_KEYS, TIME_ROW, USER_COLUMNS, USER_KEYS, booking_partials, full_report,
                                     report_document, report_from_partials, slot_partials, user_partials)
-from seatsense.sources.sinks import read_dated_snapshot, write_dated_snapshot, write_json_file
+from seatsense.sources.sinks import JSON_OPTIONS, new_run_path, read_dated_snapshot, write_dated_snapshot, write_json_file
 from seatsense.sources.tables import read_table
 
 
@@ -60,6 +61,33 @@ def local_report_file(spark: SparkSession, source_dir: str, as_of: dt.datetime,
     return written.select(F.lit(path).alias("path"), "insight")
 
 
+def publish_venue_documents(slots: DataFrame, as_of: dt.datetime, folder: str) -> DataFrame:
+    """Write every venue's demand sections as a JSON document of its own, beside that day's snapshot; return what is published.
+
+    The documents of a run are ``folder/run_date=<date>/venues/run-<id>/venue_id=<id>/part-*``. The file ``current``
+    beside the runs names the one that counts and is replaced last: a failed run publishes nothing, and a rerun
+    replaces all venue documents of its date. Returns ``run_date``, ``venue_id`` and the documents' fields.
+    """
+    spark, run_date = slots.sparkSession, as_of.date()
+    place = f"{folder.rstrip('/')}/run_date={run_date}/venues"
+    run = new_run_path(place)
+    stamp = F.date_format(timestamp_literal(as_of), GENERATED_AT_FORMAT)
+    sections = report_by_venue(slots).select("venue_id", stamp.alias("generated_at"), "time_slot", "day_slot")
+    (sections.repartition("venue_id").write.mode("errorifexists").options(**JSON_OPTIONS, encoding="UTF-8")
+     .partitionBy("venue_id").json(run))
+    write_json_file(spark.range(1).select(F.lit(run.rsplit("/", 1)[1]).alias("document")), f"{place}/current")
+    return read_venue_documents(spark, run_date, folder)
+
+
+def read_venue_documents(spark: SparkSession, run_date: dt.date, folder: str) -> DataFrame:
+    """The published venue documents of one date."""
+    place = f"{folder.rstrip('/')}/run_date={run_date}/venues"
+    run = spark.read.text(f"{place}/current").first()["value"]
+    fields = f"generated_at string, time_slot array<{TIME_ROW}>, day_slot array<{DAY_ROW}>, venue_id bigint"
+    documents = spark.read.schema(fields).json(f"{place}/{run}")
+    return documents.select(F.lit(run_date).alias("run_date"), "venue_id", "generated_at", "time_slot", "day_slot")
+
+
 def inclusion_date(created_at: Column, start: dt.date, end: dt.date, at: dt.time) -> Column:
     """First snapshot date in [start, end] whose as-of moment (date + ``at``) is at or after ``created_at``.
 
