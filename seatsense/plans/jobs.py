@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatsense.operators import (alternatives, audit, bookings, changes, cohorts, comparables, customers, demand, disclosure, estimates,
-                                 models, overlaps, quality, waiting)
+                                 models, overlaps, quality, suggestions, waiting)
 from seatsense.plans import figures, incremental, publishing, report, snapshots
 from seatsense.plans.report import BOOKING_COLUMNS, SLOT_COLUMNS, USER_COLUMNS, full_report
 from seatsense.session import work_path
@@ -223,6 +223,12 @@ def publishable_visitor_statistics_job(spark: SparkSession, source_dir: str) ->
         _users(spark, source_dir, ["user_id", "age_group", "gender"]))
 
 
+def venue_suggestions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five venues for every guest that guests of their own venues visit."""
+    return suggestions.venue_suggestions(_bookings(spark, source_dir, ["user_id", "slot_id", "status"]),
+                                         _slots(spark, source_dir, ["slot_id", "venue_id"]))
+
+
 def top_users_by_visits_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 users with the most visitors."""
     return bookings.top_users_by_visits(
