@@ -10,9 +10,11 @@ bands of set size. The order puts rare blocks first, so passages that many
 documents share don't bring unrelated ones together. Candidates are narrowed by size
 and sketch distance, and verified on the sets themselves.
 
-Groups of near copies never become all pairs: each document is first compared with
-the closest of the first ones in its blocks, then with one random neighbour per block
-for as long as that links many. Only members of components that are still apart are then all compared with each other.
+Groups of near copies never become all pairs: of documents with equal sets only the
+first is compared with others. Each of these is first compared with the closest of the
+first ones in its blocks, then with one random neighbour per block for as long as that
+links many. Only members of components that are still apart are then all compared with
+each other, most of them in a single one of the blocks they share.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ FOLDED = 8
 BLOCKED = 64
 #: Up to so many rows of ids, or of folded sketches (16 and 90 MB) are broadcast; more are joined by shuffle.
 BROADCAST_IDS = 1_000_000
+#: A pair meets in one shared block only, if one of so many blocks drawn for each document is the same for both.
+DRAWN = 8
 #: Rounds of random neighbours go on while one links more than this share of what the first did.
 MANY = 0.1
 
@@ -250,6 +254,35 @@ def _blocks_apart(blocks: DataFrame, links: DataFrame, seed: int) -> DataFrame:
     return stored(placed.where(F.col("lo") < F.col("hi")).select("block", "id", "component", near.alias("near")), "blocks-apart")
 
 
+def _equal_sets(about: DataFrame) -> DataFrame:
+    """``b``: every document that isn't empty, ``a``: the first one with the same set; one row for each text of ``b``."""
+    sets = about.where(F.col("n") > 0).select("id", "n", "h1", "h2")
+    first = sets.groupBy("n", "h1", "h2").agg(F.min("id").alias("a"))
+    return stored(sets.join(first, ["n", "h1", "h2"]).select("a", F.col("id").alias("b")), "equal-sets")
+
+
+def _pairs_apart(blocks: DataFrame, about: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of similar size and sketch that share a block but not the component.
+
+    Similar documents share many blocks. For each document ``DRAWN`` of its blocks are drawn by hashes that are the same for
+    all. The first draw that two documents have in common is a block of both, and they are paired in no other.
+    Those without a common draw are paired in every block they share.
+    """
+    of_id = Window.partitionBy("id")
+    drawn = [F.min(F.struct(F.xxhash64("block", F.lit(k)), "block")).over(of_id)["block"].alias(f"d{k}") for k in range(DRAWN)]
+    # Folded sketches still differ in no more places than the sets do.
+    folded = [F.aggregate(F.filter("sketch", lambda _, i: i % FOLDED == k), F.lit(0).cast("long"), Column.bitwiseXOR).alias(f"s{k}")
+              for k in range(FOLDED)]
+    short = _broadcast_if_small(about.select(F.col("id").alias("of"), "n", *folded))
+    members = blocks.select("block", "id", "component", *drawn).join(short, F.col("id") == F.col("of")).drop("of")
+    x, y = (members.select([F.col(c).alias(f"{c}_{side}") for c in members.columns]) for side in "ab")
+    meet = F.coalesce(*[F.when(F.col(f"d{k}_a") == F.col(f"d{k}_b"), F.col(f"d{k}_a")) for k in range(DRAWN)], F.col("block_a"))
+    differ = sum(F.bit_count(F.col(f"s{k}_a").bitwiseXOR(F.col(f"s{k}_b"))) for k in range(FOLDED))
+    pairs = x.join(y, (F.col("block_a") == F.col("block_b")) & (F.col("component_a") < F.col("component_b")) & (F.col("block_a") == meet)
+                   & _similar(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b")) & (7 * differ <= F.col("n_a") + F.col("n_b")))
+    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``id``, ``n`` (size of the shingle set) and ``component`` for every row of ``docs``.
 
@@ -269,8 +302,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     .where(F.col("least") < F.col("most")).drop("most"), "shared-blocks")
     sharing = blocks.select(F.col("id").alias("shares")).distinct()
     about_known = stored(about.join(sharing, F.col("id") == F.col("shares"), "left_semi"), "sharing-summaries")
-    new = links = _verified(blocks.where(F.col("id") != F.col("least")).select(F.col("least").alias("a"), F.col("id").alias("b")).distinct(),
-                            rows, about_known, first_only=True)
+    equal = _equal_sets(about_known)
+    copies = stored(equal.groupBy(F.col("b").alias("copy")).agg(F.max("a").alias("a")).where(F.col("a") < F.col("copy")).select("copy"), "copies")
+    blocks = blocks.join(_broadcast_if_small(copies), F.col("id") == F.col("copy"), "left_anti")
+    first = _verified(blocks.where(F.col("id") != F.col("least")).select(F.col("least").alias("a"), F.col("id").alias("b")).distinct(),
+                      rows, about_known, first_only=True)
+    new = links = equal.where(F.col("a") < F.col("b")).union(first)
     rounds, enough = 0, links.count() * MANY
     while rounds == 0 or new.count() > enough:
         rounds += 1
@@ -279,17 +316,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                         rows, about_known)
         links = links.union(new)
     blocks = _blocks_apart(blocks, links, 0)
-    # Folded sketches still differ in no more places than the sets do.
-    folded = [F.aggregate(F.filter("sketch", lambda _, i: i % FOLDED == k), F.lit(0).cast("long"), Column.bitwiseXOR).alias(f"s{k}")
-              for k in range(FOLDED)]
-    short = _broadcast_if_small(about_known.select(F.col("id").alias("of"), "n", *folded))
-    members = blocks.drop("near").join(short, F.col("id") == F.col("of")).drop("of")
-    x, y = (members.select([F.col(c).alias(f"{c}_{side}") for c in members.columns]) for side in "ab")
-    differ = sum(F.bit_count(F.col(f"s{k}_a").bitwiseXOR(F.col(f"s{k}_b"))) for k in range(FOLDED))
-    pairs = x.join(y, (F.col("block_a") == F.col("block_b")) & (F.col("component_a") < F.col("component_b"))
-                   & _similar(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b")) & (7 * differ <= F.col("n_a") + F.col("n_b")))
-    pairs = pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-    links = links.union(_verified(pairs.distinct(), rows, about_known))
+    links = links.union(_verified(_pairs_apart(blocks, about_known).distinct(), rows, about_known))
     groups = components(links).withColumnRenamed("id", "member")
     return (about.join(groups, F.col("id") == F.col("member"), "left")
             .select("id", "n", F.coalesce("component", "id").alias("component")))
