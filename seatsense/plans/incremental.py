@@ -183,16 +183,37 @@ class VersionedState:
     def write(self, version: int, part: str, df: DataFrame, attempt: str) -> None:
         df.write.mode("errorifexists").parquet(self.path(version, part, attempt))
 
-    def snapshot_once(self, name: str, df: DataFrame | None) -> DataFrame:
-        """Write ``df`` as the named snapshot the first time; later calls read the same snapshot."""
+    def snapshot_once(self, name: str, df: DataFrame | None, key: str | None = None) -> DataFrame:
+        """Write ``df`` as the named snapshot the first time; later calls read the same snapshot.
+
+        With ``key`` it is a table bucketed by that column, so joins on it in every later micro-batch shuffle only
+        the changes. The session's catalog gets an entry for it; the files stay under ``root``.
+        """
         marker = f"{self.root}/_ready/{name}"
         if not self._fs.exists(self._Path(marker)):
             if df is None:
                 raise RuntimeError(f"no snapshot {name!r} under {self.root}")
             attempt = self.new_attempt()
-            df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{attempt}")
+            if key is None:
+                df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{attempt}")
+            else:
+                buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+                attempt = f"{attempt}_{key}_{buckets}"
+                (df.repartition(buckets, key).write.mode("errorifexists").format("parquet").bucketBy(buckets, key).sortBy(key)
+                 .option("path", f"{self.root}/{name}/{attempt}").saveAsTable(f"snapshot_{attempt}"))
             self._write_text(marker, attempt)
-        return self.spark.read.parquet(f"{self.root}/{name}/{self._read_text(marker).strip()}")
+        attempt = self._read_text(marker).strip()
+        path = f"{self.root}/{name}/{attempt}"
+        if "_" not in attempt:
+            return self.spark.read.parquet(path)
+        if not self.spark.catalog.tableExists(f"snapshot_{attempt}"):
+            _, rest = attempt.split("_", 1)
+            key, buckets = rest.rsplit("_", 1)
+            place = path.replace("\\", "\\\\").replace("'", "\\'")
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.spark.read.parquet(path).schema)
+            self.spark.sql(f"CREATE TABLE snapshot_{attempt} ({columns}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) "
+                           f"INTO {buckets} BUCKETS LOCATION '{place}'")
+        return self.spark.table(f"snapshot_{attempt}")
 
 
 def _newer(new_at: Column, new_id: Column, old_at: Column, old_id: Column) -> Column:

@@ -88,7 +88,7 @@ def stream_booking_changes(spark: SparkSession, changes: DataFrame, reservations
     running (see :func:`run_until_caught_up`).
     """
     state = VersionedState(spark, root)
-    base = state.snapshot_once("base", incremental.booking_base(reservations))
+    base = state.snapshot_once("base", incremental.booking_base(reservations), "reservation_id")
     run_until_caught_up(changes, _booking_handler(state, base), checkpoint, every=every)
     return state
 
@@ -103,7 +103,7 @@ def stream_slot_updates(spark: SparkSession, updates: DataFrame, slots: DataFram
                         root: str, checkpoint: str, every: str | None = None) -> VersionedState:
     """Apply the slot update stream to the slot table state; quarantine unknown slots' updates."""
     state = VersionedState(spark, root)
-    slot_ids = state.snapshot_once("slot_ids", slots.select("slot_id").distinct())
+    slot_ids = state.snapshot_once("slot_ids", slots.select("slot_id").distinct(), "slot_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version, latest = state.begin(batch_id)
@@ -272,8 +272,8 @@ def refresh_snapshot_on_change(spark: SparkSession, events: DataFrame, slots: Da
 
     bookings_state = VersionedState(spark, f"{root}/bookings")
     slots_state = VersionedState(spark, f"{root}/slots")
-    base = bookings_state.snapshot_once("base", incremental.booking_base(reservations))
-    slot_base = slots_state.snapshot_once("slots", slots)
+    base = bookings_state.snapshot_once("base", incremental.booking_base(reservations), "reservation_id")
+    slot_base = slots_state.snapshot_once("slots", slots, "slot_id")
     slot_ids = slot_base.select("slot_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -148,3 +148,19 @@ def test_snapshot_missed_by_a_stop_is_published_on_restart(spark, data_root, scr
     assert not os.path.exists(folder)
     run(lambda: T0)
     assert [r["run_date"] for r in read_dated_snapshot(spark, folder).collect()] == [T0.date()]
+
+
+def test_changes_join_a_kept_snapshot_without_shuffling_it(spark, scratch):
+    """Also in a session whose catalog doesn't know the snapshot yet."""
+    state = incremental.VersionedState(spark, os.path.join(scratch, "it's kept"))
+    base = state.snapshot_once("base", incremental.booking_base(_bookings(spark)), "reservation_id")
+    expected = sorted(base.collect())
+    for table in spark.catalog.listTables():
+        if table.name.startswith("snapshot_"):
+            spark.sql(f"DROP TABLE {table.name}")
+    again = state.snapshot_once("base", None)
+    assert sorted(again.collect()) == expected and len(expected) == 6
+    changed = spark.range(1, 4).withColumnRenamed("id", "reservation_id")
+    joined = changed.hint("merge").join(again, "reservation_id", "left")
+    assert joined.count() == 3
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
